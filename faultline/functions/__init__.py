@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all built-in Spark functions)."""
 
-from faultline.functions.columns import (  # noqa: F401
+from faultline.functions.columns import (
     blank_to_null,
     b_value_from_parts,
     cell_index,

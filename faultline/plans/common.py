@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline import tables
@@ -10,6 +12,8 @@ from faultline.operators.features import Windowed
 from faultline.session import table_path
 from faultline.sources.catalog import region_events
 
+_VERSIONS = itertools.count()
+
 
 def region_windowed(
     spark: SparkSession, root: str, settings: RegionSettings = DEFAULT_REGION
@@ -20,9 +24,14 @@ def region_windowed(
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's table (Parquet) in this run's folder and read it back."""
+    """Write a job's table (Parquet) in this run's folder and read it back.
+
+    Every call writes a new version folder, so a DataFrame still reading an
+    earlier version of the same table is never overwritten under it.  The
+    returned DataFrame reads the written files, which cuts the lineage.
+    """
     spark = df.sparkSession
-    path = table_path(spark, name)
+    path = table_path(spark, f"{name}/v{next(_VERSIONS)}")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
