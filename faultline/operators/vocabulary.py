@@ -178,14 +178,13 @@ def long_features(design: DataFrame, vocab: Vocabulary) -> DataFrame:
     )
 
 
-def align_to_vocabulary(long_rows: DataFrame, keys: list[str], vocab: Vocabulary) -> DataFrame:
+def align_to_vocabulary(long_rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
     """Conform sparse ``(keys, feature, value)`` rows to the vocabulary.
 
     Features outside the vocabulary are dropped, absent ones are added as 0,
     and null values become 0.  The vocabulary is a bounded model artifact, so
     it travels as a literal array and the work is a per-key projection.
     """
-    names = vocab.names
     index = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
     placed = long_rows.withColumn("_pos", F.element_at(index, F.col("feature"))).filter(
         F.col("_pos").isNotNull()

@@ -8,7 +8,7 @@ CLEAN_CATALOG_SQL = CLEAN_ROWS_SQL
 
 FLATTENED_CTE = """
 flattened AS (
-  SELECT event_id, chunk_start,
+  SELECT event_id, chunk_start, fetched_at,
          coalesce(list_filter(origins, lambda o: o.id = preferred_origin_id)[1], origins[1]) AS o,
          coalesce(list_filter(magnitudes, lambda m: m.id = preferred_magnitude_id)[1], magnitudes[1]) AS m
   FROM service_events
@@ -29,7 +29,11 @@ INGESTED_CTE = f"""
 ingested AS (
   SELECT event_id, {FLAT_COLUMNS_SQL}
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY chunk_start) AS copy
+    SELECT *, row_number() OVER (
+             PARTITION BY event_id
+             ORDER BY chunk_start, fetched_at, o."time" ASC NULLS LAST, o.latitude ASC NULLS LAST,
+                      o.longitude ASC NULLS LAST, o.depth / 1000e0 ASC NULLS LAST, m.mag ASC NULLS LAST,
+                      NULLIF(m.magnitude_type, '') ASC NULLS LAST) AS copy
     FROM flattened
   ) WHERE copy = 1
 )"""

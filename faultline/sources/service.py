@@ -34,13 +34,17 @@ def preferred_or_first(items: str, preferred_id: str) -> F.Column:
     return F.coalesce(chosen, F.get(arr, 0))
 
 
-def flatten_events(raw: DataFrame) -> DataFrame:
-    """One catalog row per response row; depth metres become kilometres."""
+def flatten_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One catalog row per response row; depth metres become kilometres.
+
+    ``keep`` names further response columns to carry along.
+    """
     o = preferred_or_first("origins", "preferred_origin_id")
     m = preferred_or_first("magnitudes", "preferred_magnitude_id")
     return raw.select(
         "event_id",
         "chunk_start",
+        *keep,
         o["time"].alias("origin_time"),
         o["latitude"].alias("latitude"),
         o["longitude"].alias("longitude"),
@@ -63,15 +67,27 @@ def drop_chunk_copies(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_flattened(flat: DataFrame) -> DataFrame:
-    """Keep each event's row from its earliest chunk; the copies hold the same event."""
-    payload = F.struct(*[c for c in CATALOG_COLUMNS if c != "event_id"])
-    first = flat.groupBy("event_id").agg(F.min_by(payload, F.col("chunk_start")).alias("p"))
-    return first.select("event_id", *[F.col("p")[c].alias(c) for c in CATALOG_COLUMNS[1:]])
+    """Keep one row per event id: the one from the earliest chunk.
+
+    Copies from adjacent chunks hold the same event.  Should one id come back
+    twice from the same chunk with different content, the earlier fetch wins,
+    then the smaller values (missing values last), so the choice never
+    depends on the order of the input.
+    """
+    values = [c for c in CATALOG_COLUMNS if c != "event_id"]
+    order = F.struct(
+        F.col("chunk_start"),
+        F.col("fetched_at"),
+        *[x for c in values for x in (F.col(c).isNull(), F.col(c))],
+    )
+    payload = F.struct(*values)
+    first = flat.groupBy("event_id").agg(F.min_by(payload, order).alias("p"))
+    return first.select("event_id", *[F.col("p")[c].alias(c) for c in values])
 
 
 def ingest(raw: DataFrame) -> DataFrame:
     """Flattened catalog with chunk-boundary copies removed."""
-    return dedupe_flattened(flatten_events(raw))
+    return dedupe_flattened(flatten_events(raw, keep=("fetched_at",)))
 
 
 def empty_chunks(raw: DataFrame, chunk_days: int = 30) -> DataFrame:

@@ -107,7 +107,7 @@ def latest_nowcast(catalog: DataFrame, bundle: ML.Bundle, batch_id: int) -> Data
     )
     regional, cells = SV.trailing_features(request, events, settings)
     long_rows = SV.long_request_features(regional, cells, settings)
-    aligned = V.align_to_vocabulary(long_rows, ["request_id"], bundle.vocabulary)
+    aligned = V.align_to_vocabulary(long_rows, ["request_id"], bundle.vocabulary.names)
     rows = regional.select("request_id", "window_end", F.col("seismicity_rate_region").alias("events")).join(
         aligned, "request_id"
     )
