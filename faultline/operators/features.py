@@ -83,22 +83,22 @@ class Windowed:
     """A region-tagged catalog prepared for sliding-window work.
 
     ``events`` needs ``region_id``, ``origin_time``, ``latitude``,
-    ``longitude``, ``magnitude`` and ``depth_km``; ``settings`` is the small
-    frame from :func:`faultline.operators.windows.settings_frame`.
+    ``longitude``, ``magnitude`` and ``depth_km``.  Building it runs one
+    aggregate pass for the regions' first and last event times.
     """
 
-    def __init__(self, events: DataFrame, settings: DataFrame):
+    def __init__(self, events: DataFrame, regions: Sequence[RegionSettings]):
+        self.regions = list(regions)
         self.events = W.with_time_us(events)
-        self.settings = settings
-        self.bounds = W.window_bounds(self.events, settings)
+        self.bounds = W.fit_bounds(self.events, self.regions)
         self.with_bounds = W.attach_bounds(self.events, self.bounds)
 
     @staticmethod
     def of(events: DataFrame, regions: Sequence[RegionSettings]) -> "Windowed":
-        return Windowed(events, W.settings_frame(events.sparkSession, regions))
+        return Windowed(events, regions)
 
     def spine(self) -> DataFrame:
-        return W.window_spine(self.bounds)
+        return W.window_spine(self.events.sparkSession, self.bounds)
 
     def pairs(self) -> DataFrame:
         return W.assign_windows(self.with_bounds)

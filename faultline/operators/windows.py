@@ -13,59 +13,39 @@ microseconds with floor division:
 
 So the range join of events to windows becomes an ``explode`` of a short
 integer sequence followed by an equi-key aggregation, which Spark combines map
-side.  The per-region bounds table has one row per region, so it is broadcast.
+side.  The per-region bounds have one row per region, so they are computed
+once, held on the driver and attached as literals: a projection, not a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faultline.config import RegionSettings
 from faultline.functions.columns import floor_div, timestamp_from_us, us
 from faultline.operators.ordering import ordered_scan
 
-SETTINGS_SCHEMA = T.StructType(
-    [
-        T.StructField("region_id", T.LongType()),
-        T.StructField("lat_min", T.DoubleType()),
-        T.StructField("lon_min", T.DoubleType()),
-        T.StructField("cell_deg", T.DoubleType()),
-        T.StructField("n_lat", T.IntegerType()),
-        T.StructField("n_lon", T.IntegerType()),
-        T.StructField("min_cell_events", T.IntegerType()),
-        T.StructField("m_min", T.DoubleType()),
-        T.StructField("target_magnitude", T.DoubleType()),
-        T.StructField("w_us", T.LongType()),
-        T.StructField("s_us", T.LongType()),
-        T.StructField("h_us", T.LongType()),
-    ]
-)
+# Maximum number of regions whose bounds are held on the driver.
+MAX_REGIONS = 10_000
 
 
-def settings_frame(spark: SparkSession, regions: Sequence[RegionSettings]) -> DataFrame:
-    """The region settings as a small DataFrame keyed by ``region_id``."""
-    rows = [
-        (
-            r.region_id,
-            r.lat_min,
-            r.lon_min,
-            r.cell_deg,
-            r.n_lat,
-            r.n_lon,
-            r.min_cell_events,
-            r.m_min,
-            r.target_magnitude,
-            r.window_us,
-            r.step_us,
-            r.horizon_us,
-        )
-        for r in regions
-    ]
-    return spark.createDataFrame(rows, SETTINGS_SCHEMA)
+@dataclass(frozen=True)
+class RegionBounds:
+    """A region's settings with its first and last event time (microseconds)."""
+
+    settings: RegionSettings
+    t0_us: int
+    tmax_us: int
+
+    @property
+    def k_max(self) -> int:
+        """Index of the last window; negative when the catalog is too short."""
+        s = self.settings
+        return (self.tmax_us - self.t0_us - s.window_us - s.horizon_us) // s.step_us
 
 
 def with_time_us(events: DataFrame) -> DataFrame:
@@ -81,26 +61,78 @@ def catalog_bounds(events: DataFrame) -> DataFrame:
     )
 
 
-def window_bounds(events: DataFrame, settings: DataFrame) -> DataFrame:
-    """Per region: anchor ``t0_us``, ``tmax_us``, ``k_max`` and the settings."""
-    b = events.groupBy("region_id").agg(
-        F.min("t_us").alias("t0_us"), F.max("t_us").alias("tmax_us")
+def fit_bounds(events: DataFrame, regions: Sequence[RegionSettings]) -> list[RegionBounds]:
+    """First and last event time of every region that has events.
+
+    One aggregate pass; the result has one row per region, a number fixed
+    by the settings table and checked here.
+    """
+    if len(regions) > MAX_REGIONS:
+        raise ValueError(f"{len(regions)} regions, more than {MAX_REGIONS}")
+    rows = (
+        events.groupBy("region_id")
+        .agg(F.min("t_us").alias("t0"), F.max("t_us").alias("tmax"))
+        .collect()
     )
-    b = b.join(F.broadcast(settings), "region_id")
-    k_max = floor_div(
-        F.col("tmax_us") - F.col("t0_us") - F.col("w_us") - F.col("h_us"), F.col("s_us")
+    by_id = {r.region_id: r for r in regions}
+    out = [
+        RegionBounds(by_id[int(r["region_id"])], int(r["t0"]), int(r["tmax"]))
+        for r in rows
+        if r["t0"] is not None and int(r["region_id"]) in by_id
+    ]
+    return sorted(out, key=lambda b: b.settings.region_id)
+
+
+def _per_region(bounds: Sequence[RegionBounds], value, dtype: str) -> Column:
+    """A per-region constant: a literal for one region, else a map lookup by region."""
+    if len(bounds) == 1:
+        return F.lit(value(bounds[0])).cast(dtype)
+    if not bounds:
+        return F.lit(None).cast(dtype)
+    pairs = [x for b in bounds for x in (F.lit(b.settings.region_id).cast("long"), F.lit(value(b)).cast(dtype))]
+    return F.element_at(F.create_map(*pairs), F.col("region_id"))
+
+
+BOUND_COLUMNS = {
+    "lat_min": (lambda b: b.settings.lat_min, "double"),
+    "lon_min": (lambda b: b.settings.lon_min, "double"),
+    "cell_deg": (lambda b: b.settings.cell_deg, "double"),
+    "n_lat": (lambda b: b.settings.n_lat, "int"),
+    "n_lon": (lambda b: b.settings.n_lon, "int"),
+    "min_cell_events": (lambda b: b.settings.min_cell_events, "int"),
+    "m_min": (lambda b: b.settings.m_min, "double"),
+    "target_magnitude": (lambda b: b.settings.target_magnitude, "double"),
+    "w_us": (lambda b: b.settings.window_us, "long"),
+    "s_us": (lambda b: b.settings.step_us, "long"),
+    "h_us": (lambda b: b.settings.horizon_us, "long"),
+    "t0_us": (lambda b: b.t0_us, "long"),
+    "tmax_us": (lambda b: b.tmax_us, "long"),
+    "k_max": (lambda b: b.k_max, "long"),
+}
+
+
+def attach_bounds(df: DataFrame, bounds: Sequence[RegionBounds]) -> DataFrame:
+    """Add each row's region settings, anchor and last window as columns.
+
+    A projection, not a join: the per-region values are literals.  Rows of
+    regions without bounds are dropped.
+    """
+    ids = [b.settings.region_id for b in bounds]
+    kept = df.filter(F.col("region_id").isin(ids)) if ids else df.limit(0)
+    return kept.select(
+        "*", *[_per_region(bounds, fn, dtype).alias(name) for name, (fn, dtype) in BOUND_COLUMNS.items()]
     )
-    return b.withColumn("k_max", k_max)
-
 
-def attach_bounds(events: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Give each event its region's anchor and settings (one row per region)."""
-    return events.join(F.broadcast(bounds), "region_id")
 
-
-def window_spine(bounds: DataFrame) -> DataFrame:
+def window_spine(spark: SparkSession, bounds: Sequence[RegionBounds]) -> DataFrame:
     """One row per region and window: ``window_idx``, start and end."""
-    spine = bounds.filter(F.col("k_max") >= 0).select(
+    schema = "region_id long, t0_us long, s_us long, w_us long, k_max long"
+    rows = [
+        (b.settings.region_id, b.t0_us, b.settings.step_us, b.settings.window_us, b.k_max)
+        for b in bounds
+        if b.k_max >= 0
+    ]
+    spine = spark.createDataFrame(rows, schema).select(
         "region_id",
         "t0_us",
         "s_us",

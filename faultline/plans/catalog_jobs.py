@@ -115,7 +115,7 @@ def catalog_quality_audit(spark: SparkSession, root: str) -> DataFrame:
         F.count_if("outside").alias("outside_regions"),
     )
     distinct_per_network = (
-        cat.distinct_rows(raw).groupBy("network").agg(F.count(F.lit(1)).alias("distinct_rows"))
+        cat.distinct_events(raw).groupBy("network").agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
     return counts.join(distinct_per_network, "network").select(
         "network",
@@ -150,4 +150,4 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 def refine_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Request pieces under the row cap for the catalog's time range."""
     raw = tables.quake_catalog(spark, root)
-    return chunks.refine_chunks(cat.distinct_rows(raw.filter(F.col("origin_time").isNotNull())))
+    return chunks.refine_chunks(cat.distinct_events(raw.filter(F.col("origin_time").isNotNull())))

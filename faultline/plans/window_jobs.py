@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from faultline import tables
 from faultline.config import DEFAULT_REGION, load_regions
 from faultline.operators.features import Windowed
-from faultline.operators.windows import settings_frame
 from faultline.plans.common import region_windowed, write_table
 from faultline.sources.catalog import in_box, region_events
 
@@ -167,7 +166,7 @@ def multi_region_features(spark: SparkSession, root: str) -> DataFrame:
     """Window count, b-value and label for every region, each on its own settings."""
     regions = load_regions(tables.seismic_regions(spark, root))
     raw = tables.quake_catalog(spark, root)
-    w = Windowed(region_events(raw, regions), settings_frame(spark, regions))
+    w = Windowed(region_events(raw, regions), regions)
     reg = w.regional(with_gaps=False)
     return reg.select(
         "region_id",
@@ -184,9 +183,12 @@ def region_event_summary(spark: SparkSession, root: str) -> DataFrame:
     regions = load_regions(regions_df)
     raw = tables.quake_catalog(spark, root)
     ev = region_events(raw, regions)
-    targets = settings_frame(spark, regions).select("region_id", "target_magnitude")
+    target = F.element_at(
+        F.create_map(*[x for r in regions for x in (F.lit(r.region_id).cast("long"), F.lit(r.target_magnitude))]),
+        F.col("region_id"),
+    )
     stats = (
-        ev.join(F.broadcast(targets), "region_id")
+        ev.withColumn("target_magnitude", target)
         .groupBy("region_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -220,14 +222,14 @@ def select_events(
 ) -> DataFrame:
     """Events by time range, region box and magnitude floor, all bounds inclusive."""
     from faultline.config import region_by_id
-    from faultline.sources.catalog import clean_catalog, distinct_rows
+    from faultline.sources.catalog import clean_events, distinct_events
 
     settings = region_by_id(tables.seismic_regions(spark, root), region_id)
     raw = tables.quake_catalog(spark, root)
     t0 = F.to_timestamp(F.lit(start + " 00:00:00+00:00"))
     t1 = F.to_timestamp(F.lit(end + " 00:00:00+00:00"))
     kept = raw.filter(F.col("origin_time").between(t0, t1) & in_box(settings))
-    cleaned = clean_catalog(distinct_rows(kept))
+    cleaned = clean_events(distinct_events(kept))
     return cleaned.filter(F.col("magnitude") >= min_magnitude).select(
         "event_id", "origin_time", "latitude", "longitude", "magnitude"
     )
@@ -247,7 +249,7 @@ def catalog_preview(spark: SparkSession, root: str, rows: int = 5) -> DataFrame:
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct catalog events per UTC day, all regions: the input for sizing requests."""
     from faultline.sources.chunks import daily_counts
-    from faultline.sources.catalog import distinct_rows
+    from faultline.sources.catalog import distinct_events
 
     raw = tables.quake_catalog(spark, root)
-    return daily_counts(distinct_rows(raw.filter(F.col("origin_time").isNotNull())))
+    return daily_counts(distinct_events(raw.filter(F.col("origin_time").isNotNull())))

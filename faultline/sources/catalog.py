@@ -88,6 +88,40 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).distinct()
 
 
+EVENT_COLUMNS = [c for c in RAW_COLUMNS if c != "place"]
+
+
+def distinct_events(raw: DataFrame) -> DataFrame:
+    """Exact repeated rows once, without the free-text place.
+
+    Place text can run to kilobytes, so the shuffle that finds repeats
+    carries a 128-bit hash of it (two seeded 64-bit hashes and a null flag)
+    instead of the text; every other stored column is compared as is.
+    """
+    place = F.col("place")
+    hashed = raw.select(
+        *EVENT_COLUMNS,
+        F.xxhash64(F.lit(17), place).alias("_place_a"),
+        F.xxhash64(F.lit(31), place).alias("_place_b"),
+        place.isNull().alias("_place_null"),
+    )
+    return hashed.distinct().drop("_place_a", "_place_b", "_place_null")
+
+
+def clean_events(raw: DataFrame) -> DataFrame:
+    """``clean_catalog`` for rows without the place column."""
+    return raw.select(
+        "event_id",
+        "network",
+        "origin_time",
+        "latitude",
+        "longitude",
+        parse_number("depth_km").alias("depth_km"),
+        parse_number("magnitude").alias("magnitude"),
+        trimmed_type("magnitude_type").alias("magnitude_type"),
+    )
+
+
 def region_catalog(raw: DataFrame, settings: RegionSettings = DEFAULT_REGION) -> DataFrame:
     """Distinct cleaned rows with a time inside the region box (bounds inclusive).
 
@@ -95,7 +129,7 @@ def region_catalog(raw: DataFrame, settings: RegionSettings = DEFAULT_REGION) ->
     and only rows of the region are shuffled.
     """
     kept = raw.filter(F.col("origin_time").isNotNull() & in_box(settings))
-    return clean_catalog(distinct_rows(kept))
+    return clean_events(distinct_events(kept))
 
 
 def region_events(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFrame:
@@ -125,7 +159,7 @@ def region_events(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFram
         test = in_box(r)
         any_box = test if any_box is None else (any_box | test)
     kept = raw.filter(F.col("origin_time").isNotNull() & any_box)
-    cleaned = clean_catalog(distinct_rows(kept))
+    cleaned = clean_events(distinct_events(kept))
     lat, lon = F.col("latitude"), F.col("longitude")
     hits = F.filter(
         boxes,
