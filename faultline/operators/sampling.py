@@ -180,6 +180,98 @@ def nearest_neighbours(rows: DataFrame, k: int, n_rows: int, block_rows: int = N
     return cands.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+def _blocked_pairs(rows: DataFrame, group_cols: list[str], k: int, block_rows: int) -> DataFrame:
+    """Exact top-``k`` candidates of every row inside each group, block against block.
+
+    ``rows`` has ``id``, ``features``, the group columns and ``_n`` (the
+    group's size), which sets the group's number of blocks.
+    """
+    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("long")
+    blocked = rows.withColumn("_nb", n_blocks).withColumn(
+        "_blk", F.pmod(F.xxhash64(F.col("id")), F.col("_nb"))
+    )
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1))
+    as_x = blocked.select(*group_cols, F.col("_blk").alias("bx"), every.alias("by"), "id", "features", F.lit(True).alias("is_x"))
+    as_y = blocked.select(*group_cols, every.alias("bx"), F.col("_blk").alias("by"), "id", "features", F.lit(False).alias("is_x"))
+    return as_x.unionByName(as_y).groupBy(*group_cols, "bx", "by").applyInPandas(
+        _top_k_in_block(k), "x_id long, y_id long, dist double"
+    )
+
+
+def approximate_neighbours(
+    rows: DataFrame,
+    k: int,
+    n_rows: int,
+    num_tables: int = 4,
+    bucket_scale: float = 1.0,
+    block_rows: int = NEIGHBOUR_BLOCK_ROWS,
+    seed: int = 42,
+) -> DataFrame:
+    """Approximate ``k`` nearest other rows by random-projection hashing.
+
+    Rows sharing a bucket in any of ``num_tables`` hash tables are
+    candidates; each bucket is searched exactly, block against block, so a
+    crowded bucket is split rather than sent to one task.  Rows left with
+    fewer than ``k`` candidates get the exact search.  Output as
+    :func:`nearest_neighbours`.
+    """
+    from pyspark.ml.feature import BucketedRandomProjectionLSH
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    spread = rows.select(F.posexplode("features").alias("d", "v")).groupBy("d").agg(
+        F.var_pop("v").alias("var")
+    ).agg(F.sum("var").alias("total")).collect()[0]["total"] or 0.0
+    bucket_length = max(math.sqrt(2.0 * spread) * bucket_scale, 1e-9)
+    vec = rows.withColumn("vec", array_to_vector("features"))
+    lsh = BucketedRandomProjectionLSH(
+        inputCol="vec", outputCol="hashes", bucketLength=bucket_length, numHashTables=num_tables, seed=seed
+    ).fit(vec)
+    hashed = lsh.transform(vec).select(
+        "id",
+        "features",
+        F.posexplode(F.transform(F.col("hashes"), lambda h: F.get(vector_to_array(h), 0))).alias("table", "bucket"),
+    )
+    sizes = hashed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sized = hashed.join(sizes, ["table", "bucket"])
+    cands = _blocked_pairs(sized, ["table", "bucket"], k, block_rows)
+    best = cands.dropDuplicates(["x_id", "y_id"])
+    order = Window.partitionBy("x_id").orderBy("dist", "y_id")
+    ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    short = ranked.groupBy("x_id").agg(F.count(F.lit(1)).alias("_found")).filter(F.col("_found") >= k)
+    lacking = rows.join(short.select(F.col("x_id").alias("id")), "id", "left_anti")
+    exact = _exact_for(lacking, rows, k, block_rows)
+    return ranked.join(lacking.select(F.col("id").alias("x_id")), "x_id", "left_anti").unionByName(exact)
+
+
+def _exact_for(xs: DataFrame, ys: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Exact ``k`` nearest rows of ``ys`` for each row of ``xs``, block against block."""
+    nx = xs.count()
+    ny = ys.count()
+    if nx == 0:
+        return xs.sparkSession.createDataFrame([], "x_id long, y_id long, dist double, rank int")
+    bx_n = max(1, math.ceil(nx / block_rows))
+    by_n = max(1, math.ceil(ny / block_rows))
+    as_x = xs.select(
+        F.pmod(F.xxhash64(F.col("id")), F.lit(bx_n)).alias("bx"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(by_n - 1).cast("long"))).alias("by"),
+        "id",
+        "features",
+        F.lit(True).alias("is_x"),
+    )
+    as_y = ys.select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bx_n - 1).cast("long"))).alias("bx"),
+        F.pmod(F.xxhash64(F.col("id")), F.lit(by_n)).alias("by"),
+        "id",
+        "features",
+        F.lit(False).alias("is_x"),
+    )
+    cands = as_x.unionByName(as_y).groupBy("bx", "by").applyInPandas(
+        _top_k_in_block(k), "x_id long, y_id long, dist double"
+    )
+    order = Window.partitionBy("x_id").orderBy("dist", "y_id")
+    return cands.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def smote(
     train: DataFrame,
     key: str,

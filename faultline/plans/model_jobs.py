@@ -285,3 +285,9 @@ def resampled_cross_validation(spark: SparkSession, root: str) -> DataFrame:
         rows, "fold int, fit_rows long, synthetic_rows long, validation_rows long, f1 double"
     )
 
+
+
+def smote_approximate(spark: SparkSession, root: str) -> DataFrame:
+    """Oversampling with approximate neighbours (random-projection hashing) for large minorities."""
+    p = prepare(spark, root)
+    return S.smote(p.train, "window_end", SEED, neighbours=S.approximate_neighbours)

@@ -204,3 +204,18 @@ def test_gap_sums_survive_a_hot_instant(spark):
     n = first["seismicity_rate_region"]
     assert n == 300 + 89
     assert first["mean_inter_event_time_region"] == pytest.approx(89 * DAY_S / (n - 1))
+
+
+def test_approximate_neighbours_stay_close(spark):
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(0, 1, size=(40, 3)), rng.normal(8, 1, size=(40, 3))])
+    df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)], "id long, features array<double>")
+    got = S.approximate_neighbours(df, 3, len(pts), block_rows=16).collect()
+    by_x = {}
+    for r in got:
+        by_x.setdefault(r["x_id"], []).append(r)
+    assert sorted(by_x) == list(range(len(pts)))
+    for i, rows in by_x.items():
+        assert len(rows) == 3 and all(r["y_id"] != i for r in rows)
+        d = np.sort(np.delete(np.linalg.norm(pts - pts[i], axis=1), i))
+        assert all(r["dist"] <= 2 * d[2] + 1e-9 for r in rows)
