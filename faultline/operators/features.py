@@ -87,16 +87,29 @@ class Windowed:
     aggregate pass for the regions' first and last event times.
     """
 
-    def __init__(self, events: DataFrame, regions: Sequence[RegionSettings]):
+    def __init__(
+        self,
+        events: DataFrame,
+        regions: Sequence[RegionSettings],
+        bounds_from: DataFrame | None = None,
+    ):
         self.regions = list(regions)
         self.events = W.with_time_us(events)
-        self.bounds = W.fit_bounds(self.events, self.regions)
+        source = self.events if bounds_from is None else W.with_time_us(bounds_from)
+        self.bounds = W.fit_bounds(source, self.regions)
         self.with_bounds = W.attach_bounds(self.events, self.bounds)
 
     @staticmethod
     def of(events: DataFrame, regions: Sequence[RegionSettings]) -> "Windowed":
         return Windowed(events, regions)
 
+    @staticmethod
+    def for_catalog(raw: DataFrame, regions: Sequence[RegionSettings]) -> "Windowed":
+        """Windows over a stored catalog; the bounds pass skips the de-duplication."""
+        from faultline.sources.catalog import region_events, region_rows
+
+        return Windowed(region_events(raw, regions), regions, bounds_from=region_rows(raw, regions))
+
     def spine(self) -> DataFrame:
         return W.window_spine(self.events.sparkSession, self.bounds)
 

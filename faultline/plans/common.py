@@ -10,7 +10,6 @@ from faultline import tables
 from faultline.config import DEFAULT_REGION, RegionSettings
 from faultline.operators.features import Windowed
 from faultline.session import table_path
-from faultline.sources.catalog import region_events
 
 _VERSIONS = itertools.count()
 
@@ -19,8 +18,7 @@ def region_windowed(
     spark: SparkSession, root: str, settings: RegionSettings = DEFAULT_REGION
 ) -> Windowed:
     """Distinct cleaned catalog rows of one region, ready for windowing."""
-    raw = tables.quake_catalog(spark, root)
-    return Windowed.of(region_events(raw, [settings]), [settings])
+    return Windowed.for_catalog(tables.quake_catalog(spark, root), [settings])
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

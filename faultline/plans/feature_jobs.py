@@ -20,6 +20,7 @@ from faultline.operators import grid as G
 from faultline.operators import vocabulary as V
 from faultline.operators.features import REGIONAL_FEATURES, Windowed
 from faultline.plans.common import region_windowed, write_table
+from faultline.sources.catalog import region_events
 
 
 def grid_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +78,9 @@ def training_tables(
     Writing the two tables cuts the lineage before the vocabulary is fitted
     and before the design matrix is assembled from the same rows.
     """
-    w = region_windowed(spark, root, settings)
+    raw = tables.quake_catalog(spark, root)
+    events = write_table(region_events(raw, [settings]), "region_catalog")
+    w = Windowed(events, [settings])
     kept = write_table(w.kept(), "kept_windows")
     cells = write_table(V.kept_cells(w.cells(), kept), "kept_window_cells")
     vocab = V.fit_vocabulary(cells, settings)

@@ -166,7 +166,7 @@ def multi_region_features(spark: SparkSession, root: str) -> DataFrame:
     """Window count, b-value and label for every region, each on its own settings."""
     regions = load_regions(tables.seismic_regions(spark, root))
     raw = tables.quake_catalog(spark, root)
-    w = Windowed(region_events(raw, regions), regions)
+    w = Windowed.for_catalog(raw, regions)
     reg = w.regional(with_gaps=False)
     return reg.select(
         "region_id",

@@ -132,16 +132,10 @@ def region_catalog(raw: DataFrame, settings: RegionSettings = DEFAULT_REGION) ->
     return clean_events(distinct_events(kept))
 
 
-def region_events(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFrame:
-    """Catalog events of several regions at once, tagged with ``region_id``.
-
-    An event inside several boxes belongs to each of them.  The region list is
-    a small settings table turned into one array literal, so assignment is a
-    projection and an explode rather than a join.
-    """
+def _tag_regions(df: DataFrame, regions: Sequence[RegionSettings]) -> DataFrame:
+    """Tag rows with the id of every region box (inclusive) holding them."""
     if len(regions) == 1:
-        r = regions[0]
-        return region_catalog(raw, r).withColumn("region_id", F.lit(r.region_id).cast("long"))
+        return df.withColumn("region_id", F.lit(regions[0].region_id).cast("long"))
     boxes = F.array(
         *[
             F.struct(
@@ -154,18 +148,40 @@ def region_events(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFram
             for r in regions
         ]
     )
+    lat, lon = F.col("latitude"), F.col("longitude")
+    hits = F.filter(boxes, lambda b: lat.between(b["a"], b["b"]) & lon.between(b["c"], b["d"]))
+    return df.withColumn("region_id", F.explode(F.transform(hits, lambda b: b["id"])))
+
+
+def _in_regions(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFrame:
     any_box = None
     for r in regions:
         test = in_box(r)
         any_box = test if any_box is None else (any_box | test)
-    kept = raw.filter(F.col("origin_time").isNotNull() & any_box)
-    cleaned = clean_events(distinct_events(kept))
-    lat, lon = F.col("latitude"), F.col("longitude")
-    hits = F.filter(
-        boxes,
-        lambda b: lat.between(b["a"], b["b"]) & lon.between(b["c"], b["d"]),
+    return raw.filter(F.col("origin_time").isNotNull() & any_box)
+
+
+def region_events(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFrame:
+    """Catalog events of one or more regions, tagged with ``region_id``.
+
+    Distinct cleaned rows with a time inside a region box (bounds
+    inclusive); an event inside several boxes belongs to each of them.  The
+    region list becomes an array literal, so tagging is a projection and an
+    explode rather than a join.  The box filter runs before the
+    de-duplication, so it reaches the Parquet scan.
+    """
+    return _tag_regions(clean_events(distinct_events(_in_regions(raw, regions))), regions)
+
+
+def region_rows(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFrame:
+    """``region_id, origin_time`` of every stored row inside a region, repeats kept.
+
+    Enough for a region's first and last time, which exact repeats cannot
+    change, so no de-duplication shuffle is needed.
+    """
+    return _tag_regions(_in_regions(raw, regions).select("origin_time", "latitude", "longitude"), regions).select(
+        "region_id", "origin_time"
     )
-    return cleaned.withColumn("region_id", F.explode(F.transform(hits, lambda b: b["id"])))
 
 
 def year_of(ts) -> F.Column:
