@@ -5,7 +5,10 @@ group into one task, and a group may hold a third of all rows.  These helpers
 give the same results in a way that spreads any group across tasks:
 
 1. range-partition the rows on (group, order); the partitioner samples the
-   keys, so even one huge group is split into balanced slices;
+   keys, so even one huge group is split into balanced slices.  The
+   partitioned rows are checkpointed: the partitioner's sample depends on
+   the order in which shuffled rows arrive, so the later steps must all read
+   the same materialized slices rather than recompute them;
 2. compute running sums and lags inside each slice;
 3. total each (slice, group) into a small table with one row per slice and
    group, and turn it into per-slice offsets;
@@ -21,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.session import checkpoint_dir
+
 
 def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -42,6 +47,8 @@ def ordered_scan(
     order_cols = _as_cols(order)
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
     ranged = ranged.withColumn("_slice", F.spark_partition_id())
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
 
     in_slice = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols)
     upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -265,28 +265,32 @@ def resampled_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validation with oversampling inside each training fold only.
 
     Synthetic rows are made from the training folds of a split and never
-    reach its validation fold.  One row per fold: sizes and positive-class F1
-    at the default class rule.
+    reach its validation fold.  The folds are fitted concurrently.  One row
+    per fold: sizes and positive-class F1 at the default class rule.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     folds = _with_folds(spark, root)
-    rows = []
-    for f in range(N_FOLDS):
+
+    def run_fold(f: int) -> tuple:
         fit_rows = folds.filter(F.col("fold") != f)
         held = folds.filter(F.col("fold") == f)
-        resampled = S.smote(fit_rows, "window_end", SEED + f)
+        resampled = write_table(S.smote(fit_rows, "window_end", SEED + f), f"cv_resampled_{f}")
         n_synth = resampled.filter("synthetic").count()
-        model = ML.boosted(SEED, maxIter=ML.BOOSTED_PARAMS["maxIter"]).fit(ML.as_vectors(resampled))
+        model = ML.boosted(SEED).fit(ML.as_vectors(resampled))
         run = _test_scores(model, held).select(F.lit("v").alias("run_id"), "label", "probability")
         cm = M.confusion(run, 0.5, strict=True).collect()[0]
         tp, fp, fn = cm["tp"], cm["fp"], cm["fn"]
         f1 = 2 * tp / (2 * tp + fp + fn) if (2 * tp + fp + fn) else 0.0
-        rows.append((f, fit_rows.count(), n_synth, held.count(), float(f1)))
+        return (f, fit_rows.count(), n_synth, held.count(), float(f1))
+
+    with ThreadPoolExecutor(max_workers=N_FOLDS) as pool:
+        rows = list(pool.map(run_fold, range(N_FOLDS)))
     return spark.createDataFrame(
         rows, "fold int, fit_rows long, synthetic_rows long, validation_rows long, f1 double"
     )
 
 
-
 def smote_approximate(spark: SparkSession, root: str) -> DataFrame:
     """Oversampling with approximate neighbours (random-projection hashing) for large minorities."""
     p = prepare(spark, root)

@@ -219,3 +219,20 @@ def test_approximate_neighbours_stay_close(spark):
         assert len(rows) == 3 and all(r["y_id"] != i for r in rows)
         d = np.sort(np.delete(np.linalg.norm(pts - pts[i], axis=1), i))
         assert all(r["dist"] <= 2 * d[2] + 1e-9 for r in rows)
+
+
+def test_dense_index_is_dense_after_a_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from faultline.operators.ordering import dense_index
+
+    df = (
+        spark.range(0, 20000)
+        .repartition(13)
+        .withColumn("g", (F.col("id") % 3).cast("int"))
+        .withColumn("k", F.xxhash64("id"))
+    )
+    rows = dense_index(df, ["g"], ["k", "id"], "rank").select("g", "rank").collect()
+    for g in range(3):
+        ranks = sorted(r["rank"] for r in rows if r["g"] == g)
+        assert ranks == list(range(len(ranks)))
