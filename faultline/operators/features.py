@@ -123,10 +123,22 @@ class Windowed:
         times = W.distinct_times_with_previous(self.events)
         return W.window_gap_sums(W.attach_bounds(times, self.bounds))
 
-    def regional(self, with_gaps: bool = True, with_label: bool = True) -> DataFrame:
-        """Nine regional statistics per window; empty windows included."""
-        stats = event_stats(self.pairs(), ["region_id", "window_idx"])
-        out = self.spine().join(stats, ["region_id", "window_idx"], "left")
+    def regional(
+        self, with_gaps: bool = True, with_label: bool = True, windows: DataFrame | None = None
+    ) -> DataFrame:
+        """Nine regional statistics per window; empty windows included.
+
+        ``windows`` (a ``window_idx`` column) limits the work to those
+        windows; it is a small set and is broadcast.
+        """
+        pairs = self.pairs()
+        spine = self.spine()
+        if windows is not None:
+            only = F.broadcast(windows.select("window_idx").distinct())
+            pairs = pairs.join(only, "window_idx", "left_semi")
+            spine = spine.join(only, "window_idx", "left_semi")
+        stats = event_stats(pairs, ["region_id", "window_idx"])
+        out = spine.join(stats, ["region_id", "window_idx"], "left")
         if with_gaps:
             out = out.join(self.gap_sums(), ["region_id", "window_idx"], "left")
         else:

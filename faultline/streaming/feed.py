@@ -154,19 +154,28 @@ class CatalogState:
         except Exception:
             return self.spark.createDataFrame([], _state_schema(self.spark))
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch of messages; rewrites only the buckets it touches."""
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Merge a batch of messages; rewrites only the buckets it touches.
+
+        Returns the changed events before and after the merge (their time and
+        place, written next to the staged buckets), or None for an empty batch.
+        """
         winners = latest_versions(normalized(batch.dropDuplicates(["seq"]))).withColumn(
             "bucket", self._bucket()
         )
         touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
         if not touched:
-            return
+            return None
         held = self.read().filter(F.col("bucket").isin(touched))
         merged = latest_versions(held.select(*STATE_COLUMNS).unionByName(winners.select(*STATE_COLUMNS)))
         staged_path = f"{self.staging}/batch={batch_id}"
         merged.withColumn("bucket", self._bucket()).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
+        ids = winners.select("event_id").distinct()
+        where = ["op", "origin_time", "latitude", "longitude"]
+        changed = held.join(ids, "event_id").select(*where).unionByName(staged.join(ids, "event_id").select(*where))
+        changed_path = f"{self.staging}/changed/batch={batch_id}"
+        changed.write.mode("overwrite").parquet(changed_path)
         (
             staged.repartition("bucket")
             .write.mode("overwrite")
@@ -174,6 +183,7 @@ class CatalogState:
             .partitionBy("bucket")
             .parquet(self.path)
         )
+        return self.spark.read.parquet(changed_path)
 
 
 def _state_schema(spark: SparkSession):

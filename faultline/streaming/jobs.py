@@ -15,6 +15,7 @@ from faultline.config import DEFAULT_REGION, RegionSettings
 from faultline.operators import models as ML
 from faultline.operators import serving as SV
 from faultline.operators import vocabulary as V
+from faultline.operators import windows as W
 from faultline.operators.features import Windowed
 from faultline.sources.catalog import in_box
 from faultline.streaming import feed as FD
@@ -68,22 +69,102 @@ def window_features_of(catalog: DataFrame, settings: RegionSettings) -> DataFram
     )
 
 
+class WindowFeatureTable:
+    """Window features of a merged feed catalog, refreshed where a batch changed events.
+
+    Rows live in blocks of consecutive windows.  A batch recomputes only the
+    windows holding a changed event (before or after its change) and
+    rewrites only their blocks; when the first or last event time of the
+    region moves, window indexes shift and every window is recomputed.
+    """
+
+    BLOCK = 256
+    # Largest number of affected windows refreshed one by one.
+    MAX_AFFECTED = 100_000
+
+    def __init__(self, spark: SparkSession, path: str, settings: RegionSettings):
+        self.spark = spark
+        self.path = path
+        self.settings = settings
+        self.bounds: tuple[int, int] | None = None
+        self.full_refreshes = 0
+        self.partial_refreshes = 0
+
+    def _windowed(self, catalog: DataFrame) -> Windowed:
+        return Windowed.of(region_feed_events(catalog, self.settings), [self.settings])
+
+    def _features(self, w: Windowed, only: DataFrame | None = None) -> DataFrame:
+        reg = w.regional(with_gaps=False, with_label=False, windows=only)
+        return reg.select(
+            "window_idx",
+            "window_end",
+            F.col("seismicity_rate_region").alias("seismicity_rate"),
+            F.col("b_value_region").alias("b_value"),
+            F.col("max_magnitude_region").alias("max_magnitude"),
+        ).withColumn("block", F.floor(F.col("window_idx") / F.lit(self.BLOCK)).cast("long"))
+
+    def _write(self, rows: DataFrame, batch_id: int, full: bool) -> None:
+        staged = f"{self.path}_staging/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(staged)
+        writer = self.spark.read.parquet(staged).repartition("block").write.mode("overwrite")
+        if not full:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("block").parquet(self.path)
+
+    def refresh(self, catalog: DataFrame, changed: DataFrame | None, batch_id: int) -> None:
+        """Bring the table up to date after a batch changed ``changed`` events."""
+        w = self._windowed(catalog)
+        now = (w.bounds[0].t0_us, w.bounds[0].k_max) if w.bounds else None
+        before, self.bounds = self.bounds, now
+        anchor_moved = now is None or before is None or now[0] != before[0]
+        if anchor_moved or changed is None or now[1] < before[1]:
+            self.full_refreshes += 1
+            self._write(self._features(w), batch_id, full=True)
+            return
+        moved = region_feed_events(changed.filter(F.col("origin_time").isNotNull()), self.settings)
+        affected = W.assign_windows(W.attach_bounds(W.with_time_us(moved), w.bounds)).select("window_idx")
+        if now[1] > before[1]:
+            new_windows = self.spark.range(before[1] + 1, now[1] + 1).select(F.col("id").alias("window_idx"))
+            affected = affected.unionByName(new_windows)
+        affected = affected.distinct()
+        n = affected.count()
+        if n == 0:
+            return
+        if n > self.MAX_AFFECTED:
+            self.full_refreshes += 1
+            self._write(self._features(w), batch_id, full=True)
+            return
+        self.partial_refreshes += 1
+        fresh = self._features(w, only=affected)
+        blocks = fresh.select("block").distinct()
+        kept = (
+            self.spark.read.parquet(self.path)
+            .join(blocks, "block", "left_semi")
+            .join(affected, "window_idx", "left_anti")
+        )
+        self._write(kept.unionByName(fresh), batch_id, full=False)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).select(
+            "window_end", "seismicity_rate", "b_value", "max_magnitude"
+        )
+
+
 def stream_window_features(spark: SparkSession, root: str) -> DataFrame:
     """Window features kept current as the feed arrives; equal to the batch result at the end."""
     base = FD.stream_folder(spark, "window-features")
     state = FD.CatalogState(spark, f"{base}/state")
-    out = f"{base}/features"
+    table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch, batch_id)
-        feats = window_features_of(FD.current_catalog(state.read()), DEFAULT_REGION)
-        feats.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        changed = state.merge(batch, batch_id)
+        table.refresh(FD.current_catalog(state.read()), changed, batch_id)
 
     FD.run_feed_job(spark, replay_folder(spark, root), on_batch, f"{base}/checkpoint")
-    last = max_batch(spark, out)
-    if last is None:
+    try:
+        return table.read()
+    except Exception:
         return spark.createDataFrame([], "window_end timestamp, seismicity_rate long, b_value double, max_magnitude double")
-    return spark.read.parquet(f"{out}/batch={last}")
 
 
 def max_batch(spark: SparkSession, folder: str) -> int | None:
@@ -96,16 +177,22 @@ def max_batch(spark: SparkSession, folder: str) -> int | None:
 
 
 def latest_nowcast(catalog: DataFrame, bundle: ML.Bundle, batch_id: int) -> DataFrame:
-    """Score the trailing window ending at the latest surviving event of the region."""
+    """Score the trailing window ending at the latest surviving event of the region.
+
+    Only the window's own events are read past the first aggregate, so the
+    per-batch cost follows the window, not the whole merged catalog.
+    """
     settings = bundle.settings
     events = region_feed_events(catalog, settings)
-    request = events.agg(F.max("origin_time").alias("as_of")).filter(F.col("as_of").isNotNull()).select(
-        F.lit(batch_id).cast("long").alias("request_id"),
-        F.lit(settings.region_id).cast("long").alias("region_id"),
-        "as_of",
-        F.lit(None).cast("double").alias("threshold"),
-    )
-    regional, cells = SV.trailing_features(request, events, settings)
+    spark = catalog.sparkSession
+    as_of_us = events.select(F.max(F.unix_micros("origin_time")).alias("t")).collect()[0]["t"]
+    if as_of_us is None:
+        return spark.createDataFrame([], "batch_id long, window_end timestamp, events long, probability double, prediction int")
+    recent = events.filter(F.unix_micros("origin_time") >= F.lit(as_of_us - settings.window_us))
+    request = spark.createDataFrame(
+        [(batch_id, settings.region_id, None)], "request_id long, region_id long, threshold double"
+    ).withColumn("as_of", F.timestamp_micros(F.lit(as_of_us)))
+    regional, cells = SV.trailing_features(request, recent, settings)
     long_rows = SV.long_request_features(regional, cells, settings)
     aligned = V.align_to_vocabulary(long_rows, ["request_id"], bundle.vocabulary.names)
     rows = regional.select("request_id", "window_end", F.col("seismicity_rate_region").alias("events")).join(

@@ -77,3 +77,37 @@ def test_restart_resumes_without_loss_or_double_application(spark, small):
         map(tuple, FD.merge_feed(tables.event_feed(spark, small)).select("event_id", "version", "magnitude").collect())
     )
     assert got == want
+
+
+def test_live_window_features_refresh_partially_and_equal_batch(spark):
+    import datetime as dt2
+
+    from faultline.config import DEFAULT_REGION
+    from faultline.streaming.jobs import WindowFeatureTable, window_features_of
+
+    # Made-up feed: events every 2 days over a year, arriving in time order,
+    # then a revision and a delete of older events.
+    rows = []
+    for i in range(180):
+        t = T0 + dt2.timedelta(days=2 * i)
+        rows.append((i + 1, f"e{i}", "qa", "upsert", 1, t + dt2.timedelta(hours=1), t, 34.0, -118.0, 5.0, 2.0 + (i % 7) / 3, "ml"))
+    rows.append((500, "e50", "qa", "upsert", 2, T0 + dt2.timedelta(days=400), T0 + dt2.timedelta(days=100), 34.0, -118.0, 5.0, 4.4, "ml"))
+    rows.append((501, "e60", "qa", "delete", 2, T0 + dt2.timedelta(days=401), T0 + dt2.timedelta(days=120), 34.0, -118.0, 5.0, None, "ml"))
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    folder = FD.write_replay_files(feed, FD.stream_folder(spark, "test-live"), 5)
+    base = FD.stream_folder(spark, "test-live-run")
+    state = FD.CatalogState(spark, f"{base}/state", buckets=4)
+    table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
+
+    def on_batch(batch, batch_id):
+        changed = state.merge(batch, batch_id)
+        table.refresh(FD.current_catalog(state.read()), changed, batch_id)
+
+    FD.run_feed_job(spark, folder, on_batch, f"{base}/checkpoint")
+    assert table.partial_refreshes >= 1
+    got = sorted(map(tuple, table.read().collect()))
+    want = sorted(map(tuple, window_features_of(FD.merge_feed(feed), DEFAULT_REGION).collect()))
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert a[:2] == b[:2] and a[3] == b[3]
+        assert (a[2] is None and b[2] is None) or abs(a[2] - b[2]) < 1e-9
