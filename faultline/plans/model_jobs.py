@@ -227,14 +227,14 @@ def _with_folds(spark: SparkSession, root: str) -> DataFrame:
 def grid_search_forest(spark: SparkSession, root: str, grid: dict | None = None) -> DataFrame:
     """Forest search by 5-fold positive-class F1; the best refit on all training rows."""
     folds = S.balanced_weights(_with_folds(spark, root))
-    cv = ML.grid_search(ML.forest(SEED), grid or ML.FOREST_GRID, folds)
+    cv = ML.grid_search(ML.forest(SEED), grid or ML.FOREST_GRID, folds, n_folds=N_FOLDS)
     return _search_report(spark, root, cv)
 
 
 def grid_search_boosted(spark: SparkSession, root: str, preset: str = "fine_cells") -> DataFrame:
     """Boosted-tree search by 5-fold F1, refit on the oversampled training set."""
     folds = _with_folds(spark, root)
-    cv = ML.grid_search(ML.boosted(SEED), ML.BOOSTED_GRIDS[preset], folds)
+    cv = ML.grid_search(ML.boosted(SEED), ML.BOOSTED_GRIDS[preset], folds, n_folds=N_FOLDS)
     best = cv.bestModel
     est = ML.boosted(SEED)
     refit = est.copy(best.extractParamMap()).fit(ML.as_vectors(_resampled(spark, root)))

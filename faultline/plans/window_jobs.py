@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 
 from faultline import tables
 from faultline.config import DEFAULT_REGION, load_regions
+from faultline.operators import windows as W
 from faultline.operators.features import Windowed
 from faultline.plans.common import region_windowed, write_table
 from faultline.sources.catalog import in_box, region_events
 
 
+def _region_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cleaned catalog rows of the default region."""
+    return region_events(tables.quake_catalog(spark, root), [DEFAULT_REGION])
+
+
 def catalog_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Row count and first and last origin time of the region catalog."""
-    ev = region_windowed(spark, root).events
-    return ev.agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("origin_time").alias("first_time"),
-        F.max("origin_time").alias("last_time"),
-    )
+    return W.catalog_bounds(_region_catalog(spark, root)).select("events", "first_time", "last_time")
 
 
 def window_spine(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +147,7 @@ def label_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def time_slice(spark: SparkSession, root: str, start: str = "2010-01-01", end: str = "2010-04-01") -> DataFrame:
     """Region catalog events with start <= origin_time < end."""
-    ev = region_windowed(spark, root).events
+    ev = _region_catalog(spark, root)
     kept = ev.filter(
         (F.col("origin_time") >= F.to_timestamp(F.lit(start + " 00:00:00+00:00")))
         & (F.col("origin_time") < F.to_timestamp(F.lit(end + " 00:00:00+00:00")))
@@ -156,7 +157,7 @@ def time_slice(spark: SparkSession, root: str, start: str = "2010-01-01", end: s
 
 def large_events(spark: SparkSession, root: str) -> DataFrame:
     """Region catalog events at or above the large-event magnitude."""
-    ev = region_windowed(spark, root).events
+    ev = _region_catalog(spark, root)
     return ev.filter(F.col("magnitude") >= DEFAULT_REGION.target_magnitude).select(
         "event_id", "origin_time", "latitude", "longitude", "magnitude"
     )
@@ -237,7 +238,7 @@ def select_events(
 
 def catalog_preview(spark: SparkSession, root: str, rows: int = 5) -> DataFrame:
     """The first events in time order (ties by id, then magnitude), first columns only."""
-    ev = region_windowed(spark, root).events
+    ev = _region_catalog(spark, root)
     first = ev.orderBy(
         F.col("origin_time").asc(),
         F.col("event_id").asc(),

@@ -242,6 +242,31 @@ def write_catalog_text(df: DataFrame, path: str, mode: str = "errorifexists") ->
     )
 
 
+EXPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("row_index", T.LongType()),
+        T.StructField("origin_time", T.TimestampType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("depth_km", T.DoubleType()),
+        T.StructField("magnitude", T.DoubleType()),
+        T.StructField("magnitude_type", T.StringType()),
+        T.StructField("event_id", T.StringType()),
+    ]
+)
+
+
+def read_catalog_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed text written by :func:`write_catalog_text` from an export, with its fixed schema."""
+    return (
+        spark.read.schema(EXPORT_SCHEMA)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .csv(path)
+    )
+
+
 def write_catalog_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the working copy as Parquet partitioned by UTC year of origin."""
     (

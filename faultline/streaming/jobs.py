@@ -167,15 +167,6 @@ def stream_window_features(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "window_end timestamp, seismicity_rate long, b_value double, max_magnitude double")
 
 
-def max_batch(spark: SparkSession, folder: str) -> int | None:
-    """Highest batch number written under ``folder`` (``batch=N`` sub-folders)."""
-    try:
-        rows = spark.read.parquet(folder).select(F.max("batch").alias("b")).collect()
-    except Exception:
-        return None
-    return None if rows[0]["b"] is None else int(rows[0]["b"])
-
-
 def latest_nowcast(catalog: DataFrame, bundle: ML.Bundle, batch_id: int) -> DataFrame:
     """Score the trailing window ending at the latest surviving event of the region.
 
