@@ -326,3 +326,32 @@ def smote(
         F.lit(True).alias("synthetic"),
     )
     return real.unionByName(synth)
+
+
+def walk_forward_split(
+    df: DataFrame,
+    time_col: str,
+    window_us: int,
+    horizon_us: int,
+    test_share: float = 0.3,
+) -> DataFrame:
+    """Time-ordered split: the latest windows are the test set.
+
+    Sliding windows overlap, so a random split puts near-copies on both
+    sides.  Here the last ``ceil(test_share * n)`` windows by ``time_col``
+    (the window end) are 'test'; a training window whose features or label
+    horizon reach past the start of the first test window is 'gap' and
+    used for neither.  The order is taken with the distributed ordered scan.
+    """
+    n = df.count()
+    n_test = math.ceil(test_share * n - 1e-9)
+    t = F.unix_micros(F.col(time_col))
+    ranked = dense_index(df.withColumn("_t", t), [], ["_t"], "_pos")
+    is_test = F.col("_pos") >= F.lit(n - n_test)
+    first_test = ranked.filter(is_test).agg(F.min("_t").alias("first_end")).collect()[0]["first_end"]
+    if first_test is None:
+        return ranked.withColumn("split", F.lit("train")).drop("_t", "_pos")
+    test_start = first_test - window_us
+    gap = F.col("_t") + F.lit(horizon_us) > F.lit(test_start)
+    split = F.when(is_test, "test").when(gap, "gap").otherwise("train")
+    return ranked.withColumn("split", split).drop("_t", "_pos")

@@ -295,3 +295,11 @@ def smote_approximate(spark: SparkSession, root: str) -> DataFrame:
     """Oversampling with approximate neighbours (random-projection hashing) for large minorities."""
     p = prepare(spark, root)
     return S.smote(p.train, "window_end", SEED, neighbours=S.approximate_neighbours)
+
+
+def walk_forward_split(spark: SparkSession, root: str) -> DataFrame:
+    """Design windows split by time: latest 30% test, overlapping training windows purged."""
+    p = prepare(spark, root)
+    s = p.tables.settings
+    split = S.walk_forward_split(p.design.drop("split"), "window_end", s.window_us, s.horizon_us, TEST_SHARE)
+    return split.select("window_end", "label", "split")

@@ -236,3 +236,18 @@ def test_dense_index_is_dense_after_a_shuffle(spark):
     for g in range(3):
         ranks = sorted(r["rank"] for r in rows if r["g"] == g)
         assert ranks == list(range(len(ranks)))
+
+
+def test_walk_forward_split_never_overlaps(spark):
+    import datetime as dt2
+
+    day = 86_400_000_000
+    rows = [(T0 + dt2.timedelta(days=7 * k), k % 5 == 0) for k in range(200)]
+    df = spark.createDataFrame(rows, "window_end timestamp, flag boolean")
+    out = S.walk_forward_split(df, "window_end", 90 * day, 30 * day, 0.3).collect()
+    test = sorted(r["window_end"] for r in out if r["split"] == "test")
+    train = sorted(r["window_end"] for r in out if r["split"] == "train")
+    assert len(test) == 60 and len(out) == 200
+    first_test_start = test[0] - dt2.timedelta(days=90)
+    assert all(t + dt2.timedelta(days=30) <= first_test_start for t in train)
+    assert len(train) + len(test) + sum(1 for r in out if r["split"] == "gap") == 200
