@@ -117,7 +117,7 @@ class WindowFeatureTable:
         now = (w.bounds[0].t0_us, w.bounds[0].k_max) if w.bounds else None
         before, self.bounds = self.bounds, now
         anchor_moved = now is None or before is None or now[0] != before[0]
-        if anchor_moved or changed is None or now[1] < before[1]:
+        if anchor_moved or changed is None or now[1] < before[1] or before[1] < 0:
             self.full_refreshes += 1
             self._write(self._features(w), batch_id, full=True)
             return

@@ -111,3 +111,33 @@ def test_live_window_features_refresh_partially_and_equal_batch(spark):
     for a, b in zip(got, want):
         assert a[:2] == b[:2] and a[3] == b[3]
         assert (a[2] is None and b[2] is None) or abs(a[2] - b[2]) < 1e-9
+
+
+def test_live_window_features_start_before_the_first_window_exists(spark):
+    import datetime as dt2
+
+    from faultline.config import DEFAULT_REGION
+    from faultline.streaming.jobs import WindowFeatureTable, window_features_of
+
+    # Made-up feed whose first file spans less than one window plus horizon.
+    rows = []
+    for i in range(100):
+        t = T0 + dt2.timedelta(days=3 * i)
+        rows.append((i + 1, f"e{i}", "qa", "upsert", 1, t, t, 34.0, -118.0, 5.0, 2.5, "ml"))
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    base = FD.stream_folder(spark, "test-early")
+    folder = f"{base}/feed"
+    feed.filter("seq <= 20").coalesce(1).write.parquet(f"{folder}/a")
+    feed.filter("seq > 20").coalesce(1).write.parquet(f"{folder}/b")
+    state = FD.CatalogState(spark, f"{base}/state", buckets=2)
+    table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
+
+    def on_batch(batch, batch_id):
+        changed = state.merge(batch, batch_id)
+        table.refresh(FD.current_catalog(state.read()), changed, batch_id)
+
+    for part in ("a", "b"):
+        FD.run_feed_job(spark, f"{folder}/{part}", on_batch, f"{base}/checkpoint-{part}")
+    got = sorted(map(tuple, table.read().collect()))
+    want = sorted(map(tuple, window_features_of(FD.merge_feed(feed), DEFAULT_REGION).collect()))
+    assert got == want and len(got) > 0
