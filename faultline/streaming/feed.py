@@ -32,8 +32,9 @@ from faultline.functions.columns import nan_to_null, trimmed_type, unix_day, us
 from faultline.session import checkpoint_dir
 from faultline.tables import FEED_SCHEMA
 
-# Hash buckets of the current catalog; a batch rewrites only those it touches.
-DEFAULT_BUCKETS = 16
+# Fewest hash buckets of the current catalog; a batch rewrites only those it
+# touches, so a large catalog wants many (by default the shuffle partitions).
+MIN_BUCKETS = 16
 STATE_COLUMNS = [
     "event_id",
     "op",
@@ -139,11 +140,32 @@ class RawLog:
 class CatalogState:
     """The merged current catalog, kept in hash buckets of ``event_id``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
         self.staging = f"{path}_staging"
+        self.meta = f"{path}_buckets"
+        stored = self._stored_buckets()
+        if stored is not None:
+            buckets = stored
+        elif buckets is None:
+            buckets = max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self.buckets = buckets
+        if stored is None:
+            spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode(
+                "overwrite"
+            ).text(self.meta)
+
+    def _stored_buckets(self) -> int | None:
+        """The bucket count recorded by an earlier run on the same state, if any.
+
+        Bucketing must not change under a state, or a merge would miss rows.
+        """
+        try:
+            rows = self.spark.read.text(self.meta).collect()
+        except Exception:
+            return None
+        return int(rows[0]["value"]) if rows else None
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col("event_id")), F.lit(self.buckets)).cast("int")
