@@ -268,10 +268,15 @@ def read_catalog_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_catalog_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the working copy as Parquet partitioned by UTC year of origin."""
+    """Write the working copy as Parquet partitioned by UTC year of origin.
+
+    Rows are range-partitioned on origin time first (the partitioner samples,
+    so a year holding most of the events is split over many tasks) and each
+    task writes its slice of one or two years, sorted by time.
+    """
     (
         df.withColumn("year", year_of("origin_time"))
-        .repartition("year")
+        .repartitionByRange("year", "origin_time")
         .sortWithinPartitions("origin_time")
         .write.mode(mode)
         .partitionBy("year")
