@@ -75,6 +75,31 @@ def load_or_ingest(
     return ingested.withColumn("place", F.lit(None).cast("string"))
 
 
+def stored_or_ingested(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
+    """The catalog in its stored layout: the stored table, or a fresh ingest.
+
+    When the stored catalog is missing or empty (or ``force`` is set) the
+    service responses are ingested, written as the catalog table, and given
+    the stored layout (numbers as text, no network or place), so every
+    catalog job reads them the same way.
+    """
+    stored = None if force else _stored_catalog(spark, root)
+    if stored is not None:
+        return stored
+    ingested = ingest_service_events(spark, root)
+    return ingested.select(
+        "event_id",
+        F.lit(None).cast("string").alias("network"),
+        "origin_time",
+        "latitude",
+        "longitude",
+        F.col("depth_km").cast("string").alias("depth_km"),
+        F.col("magnitude").cast("string").alias("magnitude"),
+        "magnitude_type",
+        F.lit(None).cast("string").alias("place"),
+    )
+
+
 def load_or_ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
     return load_or_ingest(spark, root)
 

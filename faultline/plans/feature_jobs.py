@@ -19,6 +19,7 @@ from faultline.config import COARSE_REGION, DEFAULT_REGION, RegionSettings
 from faultline.operators import grid as G
 from faultline.operators import vocabulary as V
 from faultline.operators.features import REGIONAL_FEATURES, Windowed
+from faultline.plans.catalog_jobs import stored_or_ingested
 from faultline.plans.common import region_windowed, write_table
 from faultline.sources.catalog import region_events
 
@@ -75,10 +76,13 @@ def training_tables(
 ) -> TrainingTables:
     """Kept windows and their cells, written once so later steps reuse them.
 
+    The catalog is the stored one, or an ingest of the service responses
+    when it is missing or empty.
+
     Writing the two tables cuts the lineage before the vocabulary is fitted
     and before the design matrix is assembled from the same rows.
     """
-    raw = tables.quake_catalog(spark, root)
+    raw = stored_or_ingested(spark, root)
     events = write_table(region_events(raw, [settings]), "region_catalog")
     w = Windowed(events, [settings])
     kept = write_table(w.kept(), "kept_windows")

@@ -44,3 +44,24 @@ def test_empty_chunks_are_reported(spark, small):
     dropped = raw.filter(raw.chunk_start != starts[1])
     missing = service.empty_chunks(dropped).collect()
     assert [r["chunk_start"] for r in missing] == [starts[1]]
+
+
+def test_training_catalog_falls_back_to_an_ingest(spark, small, tmp_path):
+    import os
+    import shutil
+
+    from faultline.plans.catalog_jobs import stored_or_ingested
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("service_events", "seismic_regions"):
+        source = os.path.join(small, f"{name}.parquet")
+        if os.path.isdir(source):
+            shutil.copytree(source, folder / f"{name}.parquet")
+        else:
+            shutil.copy(source, folder / f"{name}.parquet")
+    got = stored_or_ingested(spark, str(folder))
+    assert got.columns == [f.name for f in tables.CATALOG_SCHEMA.fields]
+    assert got.count() == tables.service_events(spark, small).select("event_id").distinct().count()
+    stored = stored_or_ingested(spark, small)
+    assert stored.count() == tables.quake_catalog(spark, small).count()
