@@ -9,8 +9,14 @@ One feature definition serves training, scoring and streaming:
   of variation (population standard deviation over mean);
 * mean and sample standard deviation of depth.
 
-Each is a map-side combinable aggregate over the exploded (event, window)
-pairs, so the only shuffle carries partial aggregates, one per window.
+Events sharing a window range (the same first and last window; in effect a
+pane of the timeline) are aggregated together first, one update per event,
+and only those partial rows are spread over their windows.  Counts, sums,
+extremes and time extents merge exactly; standard deviations merge from each
+group's count, mean and second moment (Chan et al.'s parallel formula), with
+deviations taken from the window mean in a second pass over the small
+partial table, so windows of equal values keep a deviation of exactly 0.
+Gaps between consecutive events are grouped the same way.
 """
 
 from __future__ import annotations
@@ -38,47 +44,108 @@ REGIONAL_FEATURES = [
 CELL_METRICS = ["seismicity_rate", "b_value", "mean_magnitude"]
 
 
-def b_value_aggs(prefix: str = "") -> list:
-    m = F.col("magnitude")
-    complete = m >= F.col("m_min")
+def b_value_col(prefix: str = "") -> F.Column:
+    return b_value_from_parts(F.col(f"{prefix}n_complete"), F.col(f"{prefix}mean_excess"))
+
+
+def _moment_aggs(x, name: str) -> list:
+    """Count, mean and second moment of a value inside one group."""
     return [
-        F.count_if(complete).alias(f"{prefix}n_complete"),
-        F.avg(F.when(complete, m - F.col("m_min"))).alias(f"{prefix}mean_excess"),
+        F.count(x).alias(f"{name}_n"),
+        F.avg(x).alias(f"{name}_mean"),
+        (F.var_pop(x) * F.count(x)).alias(f"{name}_m2"),
     ]
 
 
-def b_value_col(prefix: str = "") -> F.Column:
-    return b_value_from_parts(F.col(f"{prefix}n_complete"), F.col(f"{prefix}mean_excess"))
-
+def range_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial statistics per (keys, first window, last window) of events.
 
-def event_stats(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, b-value parts, magnitude, depth and time extent per group."""
-    return pairs.groupBy(*keys).agg(
+    ``rows`` carry the region settings (from ``attach_bounds``).  The result
+    has one row per group and window it belongs to.
+    """
+    m = F.col("magnitude")
+    complete = m >= F.col("m_min")
+    ranged = rows.withColumn("_lo", W.first_window("t_us")).withColumn("_hi", W.last_window("t_us"))
+    partial = ranged.filter(F.col("_lo") <= F.col("_hi")).groupBy(*keys, "_lo", "_hi").agg(
         F.count(F.lit(1)).alias("n"),
-        *b_value_aggs(),
-        F.avg("magnitude").alias("mean_m"),
-        F.stddev_samp("magnitude").alias("std_m"),
-        F.max("magnitude").alias("max_m"),
-        F.avg("depth_km").alias("mean_depth"),
-        F.stddev_samp("depth_km").alias("std_depth"),
+        F.count_if(complete).alias("n_complete"),
+        F.sum(F.when(complete, m - F.col("m_min"))).alias("sum_excess"),
+        F.max(m).alias("max_m"),
+        *_moment_aggs(m, "mag"),
+        *_moment_aggs(F.col("depth_km"), "depth"),
         F.min("t_us").alias("t_first"),
         F.max("t_us").alias("t_last"),
     )
+    return partial.withColumn("window_idx", F.explode(F.sequence("_lo", "_hi"))).drop("_lo", "_hi")
 
 
-def gap_columns(n="n", t_first="t_first", t_last="t_last", sumsq="gap_sumsq"):
-    """Mean gap (s) and CV from the event count, time extent and squared gaps.
+def _merged_moments(groups: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per window: count, mean and sample standard deviation of a value, from group moments."""
+    n, mean, m2 = F.col(f"{name}_n"), F.col(f"{name}_mean"), F.col(f"{name}_m2")
+    totals = groups.groupBy(*keys).agg(
+        F.sum(n).alias("_n"), (F.sum(F.when(n > 0, n * mean)) / F.sum(n)).alias("_mean")
+    )
+    spread = groups.join(totals, list(keys)).groupBy(*keys).agg(
+        F.first("_n").alias(f"{name}_count"),
+        F.first("_mean").alias(f"{name}_avg"),
+        F.sum(F.when(n > 0, m2 + n * (mean - F.col("_mean")) * (mean - F.col("_mean")))).alias("_m2"),
+    )
+    std = F.when(F.col(f"{name}_count") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col(f"{name}_count") - 1)))
+    return spread.select(*keys, F.col(f"{name}_avg"), std.alias(f"{name}_std"))
+
+
+def event_stats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, b-value parts, magnitude, depth and time extent per window."""
+    groups = range_groups(rows, [k for k in keys if k != "window_idx"])
+    simple = groups.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.sum("n_complete").alias("n_complete"),
+        (F.sum("sum_excess") / F.sum("n_complete")).alias("mean_excess"),
+        F.max("max_m").alias("max_m"),
+        F.min("t_first").alias("t_first"),
+        F.max("t_last").alias("t_last"),
+    )
+    mag = _merged_moments(groups, keys, "mag").withColumnRenamed("mag_avg", "mean_m").withColumnRenamed(
+        "mag_std", "std_m"
+    )
+    depth = _merged_moments(groups, keys, "depth").withColumnRenamed(
+        "depth_avg", "mean_depth"
+    ).withColumnRenamed("depth_std", "std_depth")
+    return simple.join(mag, list(keys), "left").join(depth, list(keys), "left")
+
+
+def gap_columns(n="n", t_first="t_first", t_last="t_last", m2="gap_m2"):
+    """Mean gap (s) and CV from the event count, time extent and the gaps' second moment.
 
-    ``n`` events give ``n - 1`` gaps whose sum telescopes to the time extent.
+    ``n`` events give ``n - 1`` gaps whose sum telescopes to the time extent;
+    ``m2`` is the sum of squared deviations of the gaps from that mean.
     """
     cnt = (F.col(n) - 1).cast("double")
     total = (F.col(t_last) - F.col(t_first)) / F.lit(1e6)
     mean = F.when(F.col(n) >= 2, total / cnt)
-    var = F.coalesce(F.col(sumsq), F.lit(0.0)) / cnt - mean * mean
+    var = F.coalesce(F.col(m2), F.lit(0.0)) / cnt
     cv = F.when(mean > 0, F.sqrt(F.greatest(var, F.lit(0.0))) / mean)
     return mean, cv
 
 
+def gap_moments(stats: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per window: sum of squared deviations of all gaps from the mean gap.
+
+    Positive gaps come as groups (count, mean, second moment); the remaining
+    ``n - 1 - count`` gaps are zeros between events at one instant.
+    """
+    mean, _ = gap_columns()
+    centre = stats.select(*keys, "n", mean.alias("_mu"))
+    per_window = groups.join(centre, list(keys)).groupBy(*keys).agg(
+        F.sum(F.col("g_m2") + F.col("g_n") * (F.col("g_mean") - F.col("_mu")) * (F.col("g_mean") - F.col("_mu"))).alias("_dev"),
+        F.sum("g_n").alias("_positive"),
+        F.first("_mu").alias("_mu"),
+        F.first("n").alias("_events"),
+    )
+    zeros = F.col("_events") - 1 - F.col("_positive")
+    return per_window.select(*keys, (F.col("_dev") + zeros * F.col("_mu") * F.col("_mu")).alias("gap_m2"))
+
+
 class Windowed:
     """A region-tagged catalog prepared for sliding-window work.
 
@@ -119,9 +186,9 @@ class Windowed:
     def labels(self) -> DataFrame:
         return W.label_windows(self.spine(), W.labelled_windows(self.with_bounds))
 
-    def gap_sums(self) -> DataFrame:
+    def gap_groups(self) -> DataFrame:
         times = W.distinct_times_with_previous(self.events)
-        return W.window_gap_sums(W.attach_bounds(times, self.bounds))
+        return W.gap_groups(W.attach_bounds(times, self.bounds))
 
     def regional(
         self, with_gaps: bool = True, with_label: bool = True, windows: DataFrame | None = None
@@ -131,18 +198,18 @@ class Windowed:
         ``windows`` (a ``window_idx`` column) limits the work to those
         windows; it is a small set and is broadcast.
         """
-        pairs = self.pairs()
         spine = self.spine()
+        stats = event_stats(self.with_bounds, ["region_id", "window_idx"])
         if windows is not None:
             only = F.broadcast(windows.select("window_idx").distinct())
-            pairs = pairs.join(only, "window_idx", "left_semi")
+            stats = stats.join(only, "window_idx", "left_semi")
             spine = spine.join(only, "window_idx", "left_semi")
-        stats = event_stats(pairs, ["region_id", "window_idx"])
         out = spine.join(stats, ["region_id", "window_idx"], "left")
         if with_gaps:
-            out = out.join(self.gap_sums(), ["region_id", "window_idx"], "left")
+            m2 = gap_moments(stats, self.gap_groups(), ["region_id", "window_idx"])
+            out = out.join(m2, ["region_id", "window_idx"], "left")
         else:
-            out = out.withColumn("gap_sumsq", F.lit(None).cast("double"))
+            out = out.withColumn("gap_m2", F.lit(None).cast("double"))
         mean_gap, cv_gap = gap_columns()
         out = out.select(
             "region_id",
@@ -177,20 +244,29 @@ class Windowed:
         return with_cells(self.pairs()).filter(F.col("cell_i").isNotNull())
 
     def cells(self) -> DataFrame:
-        """Per window and active cell: count, b-value and mean magnitude."""
-        grouped = self.cell_pairs().groupBy(
-            "region_id", "window_idx", "cell_i", "cell_j", "min_cell_events"
-        ).agg(
-            F.count(F.lit(1)).alias("seismicity_rate"),
-            *b_value_aggs(),
-            F.avg("magnitude").alias("mean_magnitude"),
+        """Per window and active cell: count, b-value and mean magnitude.
+
+        Events are grouped by cell and window range before being spread over
+        their windows, as for the regional statistics.
+        """
+        from faultline.operators.grid import with_cells
+
+        rows = with_cells(self.with_bounds).filter(F.col("cell_i").isNotNull())
+        groups = range_groups(rows, ["region_id", "cell_i", "cell_j", "min_cell_events"])
+        grouped = groups.groupBy("region_id", "window_idx", "cell_i", "cell_j", "min_cell_events").agg(
+            F.sum("n").alias("seismicity_rate"),
+            F.sum("n_complete").alias("n_complete"),
+            (F.sum("sum_excess") / F.sum("n_complete")).alias("mean_excess"),
+            (F.sum(F.when(F.col("mag_n") > 0, F.col("mag_n") * F.col("mag_mean"))) / F.sum("mag_n")).alias(
+                "mean_magnitude"
+            ),
         )
         return grouped.filter(F.col("seismicity_rate") >= F.col("min_cell_events")).select(
             "region_id",
             "window_idx",
             "cell_i",
             "cell_j",
-            "seismicity_rate",
+            F.col("seismicity_rate").cast("long").alias("seismicity_rate"),
             b_value_col().alias("b_value"),
             "mean_magnitude",
         )

@@ -205,18 +205,23 @@ def distinct_times_with_previous(events: DataFrame) -> DataFrame:
     )
 
 
-def window_gap_sums(times_with_bounds: DataFrame) -> DataFrame:
-    """Per window: sum of squared gaps in seconds between consecutive events.
+def gap_groups(times_with_bounds: DataFrame) -> DataFrame:
+    """Positive gaps between consecutive distinct times, as per-window partial moments.
 
     A gap between a time and its predecessor belongs to the windows that hold
     both, from the first window of the later time to the last window of the
-    earlier one.  Repeated instants add gaps of zero, which change only the
-    gap count, and that count is simply ``events - 1``.
+    earlier one.  Gaps sharing that window range are summarised together
+    (count, mean, second moment, in seconds) before being spread over their
+    windows.  Repeated instants add gaps of zero, which are counted from the
+    events instead: a window of ``n`` events has ``n - 1`` gaps.
     """
     gaps = times_with_bounds.filter(F.col("prev_us").isNotNull()).withColumn(
         "gap_s", (F.col("t_us") - F.col("prev_us")) / F.lit(1e6)
     )
-    exploded = _explode_range(gaps, first_window("t_us"), last_window("prev_us"))
-    return exploded.groupBy("region_id", "window_idx").agg(
-        F.sum(F.col("gap_s") * F.col("gap_s")).alias("gap_sumsq")
+    ranged = gaps.withColumn("_lo", first_window("t_us")).withColumn("_hi", last_window("prev_us"))
+    partial = ranged.filter(F.col("_lo") <= F.col("_hi")).groupBy("region_id", "_lo", "_hi").agg(
+        F.count(F.lit(1)).alias("g_n"),
+        F.avg("gap_s").alias("g_mean"),
+        (F.var_pop("gap_s") * F.count(F.lit(1))).alias("g_m2"),
     )
+    return partial.withColumn("window_idx", F.explode(F.sequence("_lo", "_hi"))).drop("_lo", "_hi")
