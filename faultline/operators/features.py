@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.config import RegionSettings
@@ -79,41 +79,6 @@ def range_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return partial.withColumn("window_idx", F.explode(F.sequence("_lo", "_hi"))).drop("_lo", "_hi")
 
 
-def _merged_moments(groups: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per window: count, mean and sample standard deviation of a value, from group moments."""
-    n, mean, m2 = F.col(f"{name}_n"), F.col(f"{name}_mean"), F.col(f"{name}_m2")
-    totals = groups.groupBy(*keys).agg(
-        F.sum(n).alias("_n"), (F.sum(F.when(n > 0, n * mean)) / F.sum(n)).alias("_mean")
-    )
-    spread = groups.join(totals, list(keys)).groupBy(*keys).agg(
-        F.first("_n").alias(f"{name}_count"),
-        F.first("_mean").alias(f"{name}_avg"),
-        F.sum(F.when(n > 0, m2 + n * (mean - F.col("_mean")) * (mean - F.col("_mean")))).alias("_m2"),
-    )
-    std = F.when(F.col(f"{name}_count") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col(f"{name}_count") - 1)))
-    return spread.select(*keys, F.col(f"{name}_avg"), std.alias(f"{name}_std"))
-
-
-def event_stats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, b-value parts, magnitude, depth and time extent per window."""
-    groups = range_groups(rows, [k for k in keys if k != "window_idx"])
-    simple = groups.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        F.sum("n_complete").alias("n_complete"),
-        (F.sum("sum_excess") / F.sum("n_complete")).alias("mean_excess"),
-        F.max("max_m").alias("max_m"),
-        F.min("t_first").alias("t_first"),
-        F.max("t_last").alias("t_last"),
-    )
-    mag = _merged_moments(groups, keys, "mag").withColumnRenamed("mag_avg", "mean_m").withColumnRenamed(
-        "mag_std", "std_m"
-    )
-    depth = _merged_moments(groups, keys, "depth").withColumnRenamed(
-        "depth_avg", "mean_depth"
-    ).withColumnRenamed("depth_std", "std_depth")
-    return simple.join(mag, list(keys), "left").join(depth, list(keys), "left")
-
-
 def gap_columns(n="n", t_first="t_first", t_last="t_last", m2="gap_m2"):
     """Mean gap (s) and CV from the event count, time extent and the gaps' second moment.
 
@@ -128,22 +93,81 @@ def gap_columns(n="n", t_first="t_first", t_last="t_last", m2="gap_m2"):
     return mean, cv
 
 
-def gap_moments(stats: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per window: sum of squared deviations of all gaps from the mean gap.
+def window_stats(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per window: every regional statistic from exploded range groups.
 
-    Positive gaps come as groups (count, mean, second moment); the remaining
-    ``n - 1 - count`` gaps are zeros between events at one instant.
+    ``groups`` holds event groups (from :func:`range_groups`) and, optionally,
+    gap groups (from :func:`faultline.operators.windows.gap_groups`), both
+    spread over their windows.  One window function partitioned by window
+    supplies each row with its window's means; the aggregate that follows
+    uses the same partitioning, so this is a single shuffle of small rows.
     """
-    mean, _ = gap_columns()
-    centre = stats.select(*keys, "n", mean.alias("_mu"))
-    per_window = groups.join(centre, list(keys)).groupBy(*keys).agg(
-        F.sum(F.col("g_m2") + F.col("g_n") * (F.col("g_mean") - F.col("_mu")) * (F.col("g_mean") - F.col("_mu"))).alias("_dev"),
-        F.sum("g_n").alias("_positive"),
-        F.first("_mu").alias("_mu"),
-        F.first("n").alias("_events"),
+    for c, t in (
+        ("n", "long"), ("n_complete", "long"), ("sum_excess", "double"), ("max_m", "double"),
+        ("mag_n", "long"), ("mag_mean", "double"), ("mag_m2", "double"),
+        ("depth_n", "long"), ("depth_mean", "double"), ("depth_m2", "double"),
+        ("t_first", "long"), ("t_last", "long"),
+        ("g_n", "long"), ("g_mean", "double"), ("g_m2", "double"),
+    ):
+        if c not in groups.columns:
+            groups = groups.withColumn(c, F.lit(None).cast(t))
+    w = Window.partitionBy(*keys)
+
+    def window_mean(name: str) -> F.Column:
+        n, mean = F.col(f"{name}_n"), F.col(f"{name}_mean")
+        return F.sum(F.when(n > 0, n * mean)).over(w) / F.sum(n).over(w)
+
+    events = F.sum("n").over(w)
+    span = (F.max("t_last").over(w) - F.min("t_first").over(w)) / F.lit(1e6)
+    framed = (
+        groups.withColumn("_mag_mu", window_mean("mag"))
+        .withColumn("_depth_mu", window_mean("depth"))
+        .withColumn("_gap_mu", F.when(events >= 2, span / (events - 1)))
+    )
+
+    def deviation(name: str, mu: str) -> F.Column:
+        n, mean, m2 = F.col(f"{name}_n"), F.col(f"{name}_mean"), F.col(f"{name}_m2")
+        return F.sum(F.when(n > 0, m2 + n * (mean - F.col(mu)) * (mean - F.col(mu))))
+
+    out = framed.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.sum("n_complete").alias("n_complete"),
+        (F.sum("sum_excess") / F.sum("n_complete")).alias("mean_excess"),
+        F.max("max_m").alias("max_m"),
+        F.min("t_first").alias("t_first"),
+        F.max("t_last").alias("t_last"),
+        F.sum("mag_n").alias("_mag_count"),
+        F.first("_mag_mu", ignorenulls=True).alias("mean_m"),
+        deviation("mag", "_mag_mu").alias("_mag_dev"),
+        F.sum("depth_n").alias("_depth_count"),
+        F.first("_depth_mu", ignorenulls=True).alias("mean_depth"),
+        deviation("depth", "_depth_mu").alias("_depth_dev"),
+        F.first("_gap_mu", ignorenulls=True).alias("_gap_mu"),
+        F.sum("g_n").alias("_gap_positive"),
+        deviation("g", "_gap_mu").alias("_gap_dev"),
+    )
+
+    def sample_std(count: str, dev: str) -> F.Column:
+        return F.when(
+            F.col(count) >= 2, F.sqrt(F.greatest(F.col(dev), F.lit(0.0)) / (F.col(count) - 1))
+        )
+
+    zeros = F.col("n") - 1 - F.coalesce(F.col("_gap_positive"), F.lit(0))
+    gap_m2 = F.coalesce(F.col("_gap_dev"), F.lit(0.0)) + zeros * F.col("_gap_mu") * F.col("_gap_mu")
+    return out.select(
+        *keys,
+        "n",
+        "n_complete",
+        "mean_excess",
+        "max_m",
+        "t_first",
+        "t_last",
+        "mean_m",
+        sample_std("_mag_count", "_mag_dev").alias("std_m"),
+        "mean_depth",
+        sample_std("_depth_count", "_depth_dev").alias("std_depth"),
+        gap_m2.alias("gap_m2"),
     )
-    zeros = F.col("_events") - 1 - F.col("_positive")
-    return per_window.select(*keys, (F.col("_dev") + zeros * F.col("_mu") * F.col("_mu")).alias("gap_m2"))
 
 
 class Windowed:
@@ -198,18 +222,19 @@ class Windowed:
         ``windows`` (a ``window_idx`` column) limits the work to those
         windows; it is a small set and is broadcast.
         """
+        keys = ["region_id", "window_idx"]
         spine = self.spine()
-        stats = event_stats(self.with_bounds, ["region_id", "window_idx"])
+        groups = range_groups(self.with_bounds, ["region_id"])
+        if with_gaps:
+            groups = groups.unionByName(self.gap_groups(), allowMissingColumns=True)
         if windows is not None:
             only = F.broadcast(windows.select("window_idx").distinct())
-            stats = stats.join(only, "window_idx", "left_semi")
+            groups = groups.join(only, "window_idx", "left_semi")
             spine = spine.join(only, "window_idx", "left_semi")
-        out = spine.join(stats, ["region_id", "window_idx"], "left")
-        if with_gaps:
-            m2 = gap_moments(stats, self.gap_groups(), ["region_id", "window_idx"])
-            out = out.join(m2, ["region_id", "window_idx"], "left")
-        else:
-            out = out.withColumn("gap_m2", F.lit(None).cast("double"))
+        stats = window_stats(groups, keys)
+        if not with_gaps:
+            stats = stats.withColumn("gap_m2", F.lit(None).cast("double"))
+        out = spine.join(stats, keys, "left")
         mean_gap, cv_gap = gap_columns()
         out = out.select(
             "region_id",

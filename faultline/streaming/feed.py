@@ -176,11 +176,12 @@ class CatalogState:
         except Exception:
             return self.spark.createDataFrame([], _state_schema(self.spark))
 
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    def merge(self, batch: DataFrame, batch_id: int, track_changes: bool = False) -> DataFrame | None:
         """Merge a batch of messages; rewrites only the buckets it touches.
 
-        Returns the changed events before and after the merge (their time and
-        place, written next to the staged buckets), or None for an empty batch.
+        With ``track_changes``, returns the changed events before and after
+        the merge (their time and place, written next to the staged buckets);
+        otherwise, or for an empty batch, returns None.
         """
         winners = latest_versions(normalized(batch.dropDuplicates(["seq"]))).withColumn(
             "bucket", self._bucket()
@@ -193,11 +194,15 @@ class CatalogState:
         staged_path = f"{self.staging}/batch={batch_id}"
         merged.withColumn("bucket", self._bucket()).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
-        ids = winners.select("event_id").distinct()
-        where = ["op", "origin_time", "latitude", "longitude"]
-        changed = held.join(ids, "event_id").select(*where).unionByName(staged.join(ids, "event_id").select(*where))
-        changed_path = f"{self.staging}/changed/batch={batch_id}"
-        changed.write.mode("overwrite").parquet(changed_path)
+        changed_path = None
+        if track_changes:
+            ids = winners.select("event_id").distinct()
+            where = ["op", "origin_time", "latitude", "longitude"]
+            changed = held.join(ids, "event_id").select(*where).unionByName(
+                staged.join(ids, "event_id").select(*where)
+            )
+            changed_path = f"{self.staging}/changed/batch={batch_id}"
+            changed.write.mode("overwrite").parquet(changed_path)
         (
             staged.repartition("bucket")
             .write.mode("overwrite")
@@ -205,7 +210,7 @@ class CatalogState:
             .partitionBy("bucket")
             .parquet(self.path)
         )
-        return self.spark.read.parquet(changed_path)
+        return self.spark.read.parquet(changed_path) if changed_path else None
 
 
 def _state_schema(spark: SparkSession):

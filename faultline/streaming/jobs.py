@@ -157,7 +157,7 @@ def stream_window_features(spark: SparkSession, root: str) -> DataFrame:
     table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = state.merge(batch, batch_id)
+        changed = state.merge(batch, batch_id, track_changes=True)
         table.refresh(FD.current_catalog(state.read()), changed, batch_id)
 
     FD.run_feed_job(spark, replay_folder(spark, root), on_batch, f"{base}/checkpoint")

@@ -100,7 +100,7 @@ def test_live_window_features_refresh_partially_and_equal_batch(spark):
     table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch, batch_id):
-        changed = state.merge(batch, batch_id)
+        changed = state.merge(batch, batch_id, track_changes=True)
         table.refresh(FD.current_catalog(state.read()), changed, batch_id)
 
     FD.run_feed_job(spark, folder, on_batch, f"{base}/checkpoint")
@@ -133,7 +133,7 @@ def test_live_window_features_start_before_the_first_window_exists(spark):
     table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch, batch_id):
-        changed = state.merge(batch, batch_id)
+        changed = state.merge(batch, batch_id, track_changes=True)
         table.refresh(FD.current_catalog(state.read()), changed, batch_id)
 
     for part in ("a", "b"):
