@@ -268,16 +268,19 @@ class Windowed:
 
         return with_cells(self.pairs()).filter(F.col("cell_i").isNotNull())
 
-    def cells(self) -> DataFrame:
+    def cells(self, windows: DataFrame | None = None) -> DataFrame:
         """Per window and active cell: count, b-value and mean magnitude.
 
         Events are grouped by cell and window range before being spread over
-        their windows, as for the regional statistics.
+        their windows, as for the regional statistics.  ``windows`` limits
+        the work to those windows, as in :meth:`regional`.
         """
         from faultline.operators.grid import with_cells
 
         rows = with_cells(self.with_bounds).filter(F.col("cell_i").isNotNull())
         groups = range_groups(rows, ["region_id", "cell_i", "cell_j", "min_cell_events"])
+        if windows is not None:
+            groups = groups.join(F.broadcast(windows.select("window_idx").distinct()), "window_idx", "left_semi")
         grouped = groups.groupBy("region_id", "window_idx", "cell_i", "cell_j", "min_cell_events").agg(
             F.sum("n").alias("seismicity_rate"),
             F.sum("n_complete").alias("n_complete"),

@@ -44,7 +44,7 @@ SELECT region_id, i::INTEGER AS cell_i, j::INTEGER AS cell_j,
 FROM cells"""
 
 
-def _cell_columns(size: float, n_lat: int, n_lon: int) -> str:
+def cell_columns_sql(size: float, n_lat: int, n_lon: int) -> str:
     i = f"floor((latitude - 32e0) / {size}e0)"
     j = f"floor((longitude + 125e0) / {size}e0)"
     inside = f"({i} >= 0 AND {i} < {n_lat} AND {j} >= 0 AND {j} < {n_lon})"
@@ -55,13 +55,13 @@ def _cell_columns(size: float, n_lat: int, n_lon: int) -> str:
 
 
 ASSIGN_CELLS_SQL = f"""{_with(REGION_CATALOG_CTE)}
-SELECT event_id, origin_time, {_cell_columns(0.5, 20, 22)} FROM region_catalog"""
+SELECT event_id, origin_time, {cell_columns_sql(0.5, 20, 22)} FROM region_catalog"""
 
 
 def _cell_stats_cte(size: float, n_lat: int, n_lon: int, min_events: int) -> str:
     return f"""
 cell_pairs AS (
-  SELECT * FROM (SELECT window_idx, magnitude, {_cell_columns(size, n_lat, n_lon)} FROM pairs)
+  SELECT * FROM (SELECT window_idx, magnitude, {cell_columns_sql(size, n_lat, n_lon)} FROM pairs)
   WHERE cell_i IS NOT NULL
 ),
 cells AS (

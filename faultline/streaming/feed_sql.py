@@ -6,6 +6,8 @@ every sink is idempotent and the merge does not depend on arrival order.
 
 from __future__ import annotations
 
+from faultline.plans.feature_sql import cell_columns_sql
+
 DAY = 86_400_000_000
 
 MESSAGES_CTE = """
@@ -63,3 +65,28 @@ SELECT (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(s.we)) AS window_
        max(e.magnitude) AS max_magnitude
 FROM spine s LEFT JOIN events e ON e.t >= s.ws AND e.t < s.we
 GROUP BY s.we"""
+
+STREAM_CELL_FEATURES_SQL = f"""WITH {MESSAGES_CTE.strip()},
+events AS (
+  SELECT *, epoch_us(origin_time) AS t FROM winners
+  WHERE origin_time IS NOT NULL AND latitude BETWEEN 32e0 AND 42e0 AND longitude BETWEEN -125e0 AND -114e0
+),
+bounds AS (SELECT min(t) AS t0, max(t) AS tmax FROM events),
+spine AS (
+  SELECT k, t0 + k * {7 * DAY} AS ws, t0 + k * {7 * DAY} + {90 * DAY} AS we
+  FROM (SELECT t0, unnest(range(0::BIGINT, CASE WHEN tmax - t0 >= {120 * DAY}
+                                                THEN (tmax - t0 - {120 * DAY}) // {7 * DAY} + 1
+                                                ELSE 0 END)) AS k FROM bounds)
+),
+pairs AS (
+  SELECT s.k, s.we, e.magnitude, {cell_columns_sql(0.5, 20, 22)}
+  FROM spine s JOIN events e ON e.t >= s.ws AND e.t < s.we
+)
+SELECT k AS window_idx, (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(we)) AS window_end,
+       cell_i, cell_j, count(*)::BIGINT AS seismicity_rate,
+       CASE WHEN count_if(magnitude >= 2e0) >= 5
+                 AND avg(magnitude) FILTER (WHERE magnitude >= 2e0) - 2e0 > 0
+            THEN log10(exp(1e0)) / (avg(magnitude) FILTER (WHERE magnitude >= 2e0) - 2e0) END AS b_value,
+       avg(magnitude) AS mean_magnitude
+FROM pairs WHERE cell_i IS NOT NULL
+GROUP BY k, we, cell_i, cell_j HAVING count(*) >= 3"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline import tables
 from faultline.config import DEFAULT_REGION, RegionSettings
+from faultline.functions.columns import timestamp_from_us
 from faultline.operators import models as ML
 from faultline.operators import serving as SV
 from faultline.operators import vocabulary as V
@@ -69,6 +70,17 @@ def window_features_of(catalog: DataFrame, settings: RegionSettings) -> DataFram
     )
 
 
+def cell_features_of(catalog: DataFrame, settings: RegionSettings) -> DataFrame:
+    """Per window and active cell of a merged catalog: count, b-value and mean magnitude."""
+    w = Windowed.of(region_feed_events(catalog, settings), [settings])
+    cells = w.cells().select("window_idx", *CellFeatureTable.CELL_COLUMNS)
+    if not w.bounds:
+        return cells.withColumn("window_end", F.lit(None).cast("timestamp"))
+    b = w.bounds[0]
+    end = F.lit(b.t0_us) + F.col("window_idx") * F.lit(b.settings.step_us) + F.lit(b.settings.window_us)
+    return cells.select("window_idx", timestamp_from_us(end).alias("window_end"), *CellFeatureTable.CELL_COLUMNS)
+
+
 class WindowFeatureTable:
     """Window features of a merged feed catalog, refreshed where a batch changed events.
 
@@ -150,17 +162,75 @@ class WindowFeatureTable:
         )
 
 
-def stream_window_features(spark: SparkSession, root: str) -> DataFrame:
-    """Window features kept current as the feed arrives; equal to the batch result at the end."""
-    base = FD.stream_folder(spark, "window-features")
+class CellFeatureTable(WindowFeatureTable):
+    """Per-cell window features of a merged feed catalog, refreshed like the regional table.
+
+    A refreshed window may lose all of its cells, so every window also
+    stores one marker row without a cell: each rewritten block then holds
+    rows, and a block whose cells all vanished is still replaced.
+    """
+
+    CELL_COLUMNS = ["cell_i", "cell_j", "seismicity_rate", "b_value", "mean_magnitude"]
+    EMPTY = (
+        "window_idx long, window_end timestamp, cell_i int, cell_j int, "
+        "seismicity_rate long, b_value double, mean_magnitude double"
+    )
+
+    def _features(self, w: Windowed, only: DataFrame | None = None) -> DataFrame:
+        cells = w.cells(windows=only).select("window_idx", *self.CELL_COLUMNS)
+        spine = w.spine().select("window_idx")
+        if only is not None:
+            spine = spine.join(F.broadcast(only.select("window_idx").distinct()), "window_idx", "left_semi")
+        types = {f.name: f.dataType for f in cells.schema.fields}
+        markers = spine.select("window_idx", *[F.lit(None).cast(types[c]).alias(c) for c in self.CELL_COLUMNS])
+        b = w.bounds[0]
+        start = F.lit(b.t0_us) + F.col("window_idx") * F.lit(b.settings.step_us)
+        return (
+            cells.unionByName(markers)
+            .withColumn("window_end", timestamp_from_us(start + F.lit(b.settings.window_us)))
+            .withColumn("block", F.floor(F.col("window_idx") / F.lit(self.BLOCK)).cast("long"))
+        )
+
+    def read(self) -> DataFrame:
+        return (
+            self.spark.read.parquet(self.path)
+            .filter(F.col("cell_i").isNotNull())
+            .select("window_idx", "window_end", *self.CELL_COLUMNS)
+        )
+
+
+def _run_feature_table(spark: SparkSession, root: str, table: WindowFeatureTable, base: str) -> None:
+    """Follow the feed, merging each batch into the catalog state and refreshing ``table``."""
     state = FD.CatalogState(spark, f"{base}/state")
-    table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changed = state.merge(batch, batch_id, track_changes=True)
         table.refresh(FD.current_catalog(state.read()), changed, batch_id)
 
     FD.run_feed_job(spark, replay_folder(spark, root), on_batch, f"{base}/checkpoint")
+
+
+def stream_cell_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per window and active 0.5-degree cell, kept current as the feed arrives.
+
+    At the end it equals the batch cell features over the merged feed
+    catalog: count, b-value and mean magnitude of every cell reaching the
+    region's minimum event count.
+    """
+    base = FD.stream_folder(spark, "cell-features")
+    table = CellFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
+    _run_feature_table(spark, root, table, base)
+    try:
+        return table.read()
+    except Exception:
+        return spark.createDataFrame([], CellFeatureTable.EMPTY)
+
+
+def stream_window_features(spark: SparkSession, root: str) -> DataFrame:
+    """Window features kept current as the feed arrives; equal to the batch result at the end."""
+    base = FD.stream_folder(spark, "window-features")
+    table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
+    _run_feature_table(spark, root, table, base)
     try:
         return table.read()
     except Exception:

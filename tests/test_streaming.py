@@ -141,3 +141,53 @@ def test_live_window_features_start_before_the_first_window_exists(spark):
     got = sorted(map(tuple, table.read().collect()))
     want = sorted(map(tuple, window_features_of(FD.merge_feed(feed), DEFAULT_REGION).collect()))
     assert got == want and len(got) > 0
+
+
+def test_live_cell_features_drop_vanished_cells_and_equal_batch(spark):
+    import datetime as dt2
+
+    from faultline.config import DEFAULT_REGION
+    from faultline.streaming.jobs import CellFeatureTable, cell_features_of
+
+    # Made-up feed: two busy cells over a year; then every event of the
+    # second cell in its first months is deleted (its windows there lose
+    # the cell), and one event moves from the first cell to the second.
+    rows = []
+    for i in range(150):
+        t = T0 + dt2.timedelta(days=2 * i)
+        lat = 34.1 if i % 2 == 0 else 36.3
+        rows.append((i + 1, f"e{i}", "qa", "upsert", 1, t + dt2.timedelta(hours=1), t, lat, -118.2, 5.0, 2.0 + (i % 5) / 2, "ml"))
+    seq = 1000
+    for i in range(1, 40, 2):
+        seq += 1
+        t = T0 + dt2.timedelta(days=2 * i)
+        rows.append((seq, f"e{i}", "qa", "delete", 2, T0 + dt2.timedelta(days=400), t, 36.3, -118.2, 5.0, None, "ml"))
+    rows.append((seq + 1, "e80", "qa", "upsert", 2, T0 + dt2.timedelta(days=401), T0 + dt2.timedelta(days=160), 36.3, -118.2, 5.0, 3.1, "ml"))
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    folder = FD.write_replay_files(feed, FD.stream_folder(spark, "test-cells"), 5)
+    base = FD.stream_folder(spark, "test-cells-run")
+    state = FD.CatalogState(spark, f"{base}/state", buckets=4)
+    table = CellFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
+
+    def on_batch(batch, batch_id):
+        changed = state.merge(batch, batch_id, track_changes=True)
+        table.refresh(FD.current_catalog(state.read()), changed, batch_id)
+
+    FD.run_feed_job(spark, folder, on_batch, f"{base}/checkpoint")
+    assert table.partial_refreshes >= 1
+    got = sorted(map(tuple, table.read().collect()))
+    want = sorted(map(tuple, cell_features_of(FD.merge_feed(feed), DEFAULT_REGION).collect()))
+    assert len(got) == len(want) > 0
+    assert {r[2] for r in got} == {4, 8}
+    for a, b in zip(got, want):
+        assert a[:5] == b[:5] and abs(a[6] - b[6]) < 1e-9
+        assert (a[5] is None and b[5] is None) or abs(a[5] - b[5]) < 1e-9
+
+
+def test_stream_cell_features_match_reference_sql(spark, small):
+    from compare import same_rows
+
+    from faultline.streaming.feed_sql import STREAM_CELL_FEATURES_SQL
+
+    ok, msg = same_rows(SJ.stream_cell_features(spark, small), STREAM_CELL_FEATURES_SQL, small)
+    assert ok, msg
