@@ -59,10 +59,12 @@ def brute_force(events):
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(events=events_strategy)
 def test_window_features_equal_brute_force(spark, events):
+    # Equal generated tuples share an id, so they are exact repeat rows.
+    ids = {e: f"e{n}" for n, e in enumerate(dict.fromkeys(events))}
     rows = [
-        (f"e{i}", "tt", T0 + dt.timedelta(seconds=t), 34.0, -118.0, None if d is None else str(d),
+        (ids[(t, m, d)], "tt", T0 + dt.timedelta(seconds=t), 34.0, -118.0, None if d is None else str(d),
          None if m is None else str(m), "ml", None)
-        for i, (t, m, d) in enumerate(events)
+        for t, m, d in events
     ]
     raw = spark.createDataFrame(rows, CATALOG_SCHEMA).repartition(3)
     w = Windowed.of(region_events(raw, [DEFAULT_REGION]), [DEFAULT_REGION])
@@ -77,7 +79,7 @@ def test_window_features_equal_brute_force(spark, events):
         for r in w.regional().collect()
     }
     # Exact repeats are removed before windowing, as they are in the catalog.
-    expected = brute_force(sorted(set(events)))
+    expected = brute_force(list(dict.fromkeys(events)))
     assert set(got) == set(expected)
     for k, exp in expected.items():
         g = got[k]
