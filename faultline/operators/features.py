@@ -194,6 +194,20 @@ class Windowed:
     def of(events: DataFrame, regions: Sequence[RegionSettings]) -> "Windowed":
         return Windowed(events, regions)
 
+    def within(self, lo_us: int, hi_us: int) -> "Windowed":
+        """The same windows over only the events with ``lo_us <= t_us < hi_us``.
+
+        Windows lying inside that span keep exactly their statistics; the
+        bounds (anchor and last window) stay those of the whole catalog.
+        """
+        part = object.__new__(Windowed)
+        part.regions = self.regions
+        part.bounds = self.bounds
+        keep = (F.col("t_us") >= F.lit(lo_us)) & (F.col("t_us") < F.lit(hi_us))
+        part.events = self.events.filter(keep)
+        part.with_bounds = self.with_bounds.filter(keep)
+        return part
+
     @staticmethod
     def for_catalog(raw: DataFrame, regions: Sequence[RegionSettings]) -> "Windowed":
         """Windows over a stored catalog; the bounds pass skips the de-duplication."""

@@ -139,7 +139,10 @@ class WindowFeatureTable:
             new_windows = self.spark.range(before[1] + 1, now[1] + 1).select(F.col("id").alias("window_idx"))
             affected = affected.unionByName(new_windows)
         affected = affected.distinct()
-        n = affected.count()
+        span = affected.agg(
+            F.count(F.lit(1)).alias("n"), F.min("window_idx").alias("lo"), F.max("window_idx").alias("hi")
+        ).collect()[0]
+        n = span["n"]
         if n == 0:
             return
         if n > self.MAX_AFFECTED:
@@ -147,7 +150,12 @@ class WindowFeatureTable:
             self._write(self._features(w), batch_id, full=True)
             return
         self.partial_refreshes += 1
-        fresh = self._features(w, only=affected)
+        # Only events inside the affected windows' time span can reach them.
+        s = self.settings
+        t0 = w.bounds[0].t0_us
+        lo_us = t0 + int(span["lo"]) * s.step_us
+        hi_us = t0 + int(span["hi"]) * s.step_us + s.window_us
+        fresh = self._features(w.within(lo_us, hi_us), only=affected)
         blocks = fresh.select("block").distinct()
         kept = (
             self.spark.read.parquet(self.path)
