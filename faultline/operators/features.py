@@ -175,7 +175,8 @@ class Windowed:
 
     ``events`` needs ``region_id``, ``origin_time``, ``latitude``,
     ``longitude``, ``magnitude`` and ``depth_km``.  Building it runs one
-    aggregate pass for the regions' first and last event times.
+    aggregate pass for the regions' first and last event times, unless the
+    caller already knows them (``bounds``).
     """
 
     def __init__(
@@ -183,11 +184,14 @@ class Windowed:
         events: DataFrame,
         regions: Sequence[RegionSettings],
         bounds_from: DataFrame | None = None,
+        bounds: Sequence[W.RegionBounds] | None = None,
     ):
         self.regions = list(regions)
         self.events = W.with_time_us(events)
-        source = self.events if bounds_from is None else W.with_time_us(bounds_from)
-        self.bounds = W.fit_bounds(source, self.regions)
+        if bounds is None:
+            source = self.events if bounds_from is None else W.with_time_us(bounds_from)
+            bounds = W.fit_bounds(source, self.regions)
+        self.bounds = list(bounds)
         self.with_bounds = W.attach_bounds(self.events, self.bounds)
 
     @staticmethod
@@ -200,13 +204,9 @@ class Windowed:
         Windows lying inside that span keep exactly their statistics; the
         bounds (anchor and last window) stay those of the whole catalog.
         """
-        part = object.__new__(Windowed)
-        part.regions = self.regions
-        part.bounds = self.bounds
-        keep = (F.col("t_us") >= F.lit(lo_us)) & (F.col("t_us") < F.lit(hi_us))
-        part.events = self.events.filter(keep)
-        part.with_bounds = self.with_bounds.filter(keep)
-        return part
+        t = F.col("origin_time")
+        keep = (t >= F.timestamp_micros(F.lit(lo_us))) & (t < F.timestamp_micros(F.lit(hi_us)))
+        return Windowed(self.events.filter(keep), self.regions, bounds=self.bounds)
 
     @staticmethod
     def for_catalog(raw: DataFrame, regions: Sequence[RegionSettings]) -> "Windowed":

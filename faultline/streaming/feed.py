@@ -180,8 +180,10 @@ class CatalogState:
         """Merge a batch of messages; rewrites only the buckets it touches.
 
         With ``track_changes``, returns the changed events before and after
-        the merge (their time and place, written next to the staged buckets);
-        otherwise, or for an empty batch, returns None.
+        the merge (their time and place, and ``side`` 'before' or 'after',
+        written next to the staged buckets); otherwise, or for an empty
+        batch, returns None.  Buckets are written in time order, so time
+        filters on the state skip row groups.
         """
         winners = latest_versions(normalized(batch.dropDuplicates(["seq"]))).withColumn(
             "bucket", self._bucket()
@@ -198,13 +200,16 @@ class CatalogState:
         if track_changes:
             ids = winners.select("event_id").distinct()
             where = ["op", "origin_time", "latitude", "longitude"]
-            changed = held.join(ids, "event_id").select(*where).unionByName(
-                staged.join(ids, "event_id").select(*where)
+            changed = (
+                held.join(ids, "event_id")
+                .select(*where, F.lit("before").alias("side"))
+                .unionByName(staged.join(ids, "event_id").select(*where, F.lit("after").alias("side")))
             )
             changed_path = f"{self.staging}/changed/batch={batch_id}"
             changed.write.mode("overwrite").parquet(changed_path)
         (
             staged.repartition("bucket")
+            .sortWithinPartitions("origin_time")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")

@@ -85,9 +85,11 @@ class WindowFeatureTable:
     """Window features of a merged feed catalog, refreshed where a batch changed events.
 
     Rows live in blocks of consecutive windows.  A batch recomputes only the
-    windows holding a changed event (before or after its change) and
-    rewrites only their blocks; when the first or last event time of the
-    region moves, window indexes shift and every window is recomputed.
+    windows holding a changed event (before or after its change), reading
+    only events inside those windows' time span, and rewrites only their
+    blocks; when the region's first event time moves, window indexes shift
+    and every window is recomputed.  The region's time extent is carried
+    from batch to batch rather than re-aggregated over the whole catalog.
     """
 
     BLOCK = 256
@@ -99,11 +101,35 @@ class WindowFeatureTable:
         self.path = path
         self.settings = settings
         self.bounds: tuple[int, int] | None = None
+        self.extent: tuple[int, int] | None = None
         self.full_refreshes = 0
         self.partial_refreshes = 0
-
-    def _windowed(self, catalog: DataFrame) -> Windowed:
-        return Windowed.of(region_feed_events(catalog, self.settings), [self.settings])
+        self.extent_scans = 0
+
+    def _extent(self, events: DataFrame, changed: DataFrame | None) -> tuple[int, int] | None:
+        """First and last event time (microseconds) of the region after a batch.
+
+        Derived from the batch's changed events alone, unless one of them
+        sat at the first or last time before the batch (it may have moved or
+        gone), which takes one pass over the merged catalog.
+        """
+        if self.extent is not None and changed is not None:
+            t0, tmax = self.extent
+            live = region_feed_events(changed.filter(F.col("op") != "delete"), self.settings)
+            t = F.unix_micros("origin_time")
+            after = F.col("side") == "after"
+            row = live.agg(
+                F.count_if(~after & ((t <= F.lit(t0)) | (t >= F.lit(tmax)))).alias("edge"),
+                F.min(F.when(after, t)).alias("lo"),
+                F.max(F.when(after, t)).alias("hi"),
+            ).collect()[0]
+            if row["edge"] == 0:
+                lo = t0 if row["lo"] is None else min(t0, int(row["lo"]))
+                hi = tmax if row["hi"] is None else max(tmax, int(row["hi"]))
+                return lo, hi
+        self.extent_scans += 1
+        found = W.fit_bounds(W.with_time_us(events), [self.settings])
+        return (found[0].t0_us, found[0].tmax_us) if found else None
 
     def _features(self, w: Windowed, only: DataFrame | None = None) -> DataFrame:
         reg = w.regional(with_gaps=False, with_label=False, windows=only)
@@ -125,7 +151,10 @@ class WindowFeatureTable:
 
     def refresh(self, catalog: DataFrame, changed: DataFrame | None, batch_id: int) -> None:
         """Bring the table up to date after a batch changed ``changed`` events."""
-        w = self._windowed(catalog)
+        events = region_feed_events(catalog, self.settings)
+        self.extent = self._extent(events, changed)
+        bounds = [] if self.extent is None else [W.RegionBounds(self.settings, *self.extent)]
+        w = Windowed(events, [self.settings], bounds=bounds)
         now = (w.bounds[0].t0_us, w.bounds[0].k_max) if w.bounds else None
         before, self.bounds = self.bounds, now
         anchor_moved = now is None or before is None or now[0] != before[0]

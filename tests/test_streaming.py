@@ -105,6 +105,9 @@ def test_live_window_features_refresh_partially_and_equal_batch(spark):
 
     FD.run_feed_job(spark, folder, on_batch, f"{base}/checkpoint")
     assert table.partial_refreshes >= 1
+    # Only the first batch scans the catalog for its time extent: later
+    # changes all lie strictly inside it or extend it.
+    assert table.extent_scans == 1
     got = sorted(map(tuple, table.read().collect()))
     want = sorted(map(tuple, window_features_of(FD.merge_feed(feed), DEFAULT_REGION).collect()))
     assert len(got) == len(want)
@@ -191,3 +194,39 @@ def test_stream_cell_features_match_reference_sql(spark, small):
 
     ok, msg = same_rows(SJ.stream_cell_features(spark, small), STREAM_CELL_FEATURES_SQL, small)
     assert ok, msg
+
+
+def test_live_window_features_follow_a_deleted_last_event_and_a_moved_first_event(spark):
+    import datetime as dt2
+
+    from faultline.config import DEFAULT_REGION
+    from faultline.streaming.jobs import WindowFeatureTable, window_features_of
+
+    # Made-up feed: events every 3 days for 300 days, then the last event is
+    # deleted and the first one is revised to a later time.
+    rows = []
+    for i in range(100):
+        t = T0 + dt2.timedelta(days=3 * i)
+        rows.append((i + 1, f"e{i}", "qa", "upsert", 1, t, t, 34.0, -118.0, 5.0, 2.0 + (i % 4) / 2, "ml"))
+    late = T0 + dt2.timedelta(days=400)
+    rows.append((200, "e99", "qa", "delete", 2, late, T0 + dt2.timedelta(days=297), 34.0, -118.0, 5.0, None, "ml"))
+    rows.append((201, "e0", "qa", "upsert", 2, late + dt2.timedelta(hours=1), T0 + dt2.timedelta(days=4), 34.0, -118.0, 5.0, 3.0, "ml"))
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    base = FD.stream_folder(spark, "test-edges")
+    folder = f"{base}/feed"
+    feed.filter("seq <= 100").coalesce(1).write.parquet(f"{folder}/a")
+    feed.filter("seq = 200").coalesce(1).write.parquet(f"{folder}/b")
+    feed.filter("seq = 201").coalesce(1).write.parquet(f"{folder}/c")
+    state = FD.CatalogState(spark, f"{base}/state", buckets=2)
+    table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
+
+    def on_batch(batch, batch_id):
+        changed = state.merge(batch, batch_id, track_changes=True)
+        table.refresh(FD.current_catalog(state.read()), changed, batch_id)
+
+    for part in ("a", "b", "c"):
+        FD.run_feed_job(spark, f"{folder}/{part}", on_batch, f"{base}/checkpoint-{part}")
+    assert table.extent_scans == 3
+    got = sorted(map(tuple, table.read().collect()))
+    want = sorted(map(tuple, window_features_of(FD.merge_feed(feed), DEFAULT_REGION).collect()))
+    assert got == want and len(got) > 0
