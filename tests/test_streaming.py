@@ -230,3 +230,12 @@ def test_live_window_features_follow_a_deleted_last_event_and_a_moved_first_even
     got = sorted(map(tuple, table.read().collect()))
     want = sorted(map(tuple, window_features_of(FD.merge_feed(feed), DEFAULT_REGION).collect()))
     assert got == want and len(got) > 0
+
+
+def test_stream_window_features_match_reference_sql(spark, small):
+    from compare import same_rows
+
+    from faultline.streaming.feed_sql import STREAM_WINDOW_FEATURES_SQL
+
+    ok, msg = same_rows(SJ.stream_window_features(spark, small), STREAM_WINDOW_FEATURES_SQL, small)
+    assert ok, msg
