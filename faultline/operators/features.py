@@ -185,9 +185,11 @@ class Windowed:
         regions: Sequence[RegionSettings],
         bounds_from: DataFrame | None = None,
         bounds: Sequence[W.RegionBounds] | None = None,
+        labels_from: DataFrame | None = None,
     ):
         self.regions = list(regions)
         self.events = W.with_time_us(events)
+        self.labels_from = labels_from
         if bounds is None:
             source = self.events if bounds_from is None else W.with_time_us(bounds_from)
             bounds = W.fit_bounds(source, self.regions)
@@ -210,10 +212,15 @@ class Windowed:
 
     @staticmethod
     def for_catalog(raw: DataFrame, regions: Sequence[RegionSettings]) -> "Windowed":
-        """Windows over a stored catalog; the bounds pass skips the de-duplication."""
-        from faultline.sources.catalog import region_events, region_rows
-
-        return Windowed(region_events(raw, regions), regions, bounds_from=region_rows(raw, regions))
+        """Windows over a stored catalog; the bounds and label passes skip the de-duplication."""
+        from faultline.sources.catalog import region_events, region_magnitudes, region_rows
+
+        return Windowed(
+            region_events(raw, regions),
+            regions,
+            bounds_from=region_rows(raw, regions),
+            labels_from=region_magnitudes(raw, regions),
+        )
 
     def spine(self) -> DataFrame:
         return W.window_spine(self.events.sparkSession, self.bounds)
@@ -221,8 +228,14 @@ class Windowed:
     def pairs(self) -> DataFrame:
         return W.assign_windows(self.with_bounds)
 
+    def _labelled(self) -> DataFrame:
+        """Windows followed by a large event, from the label rows when given."""
+        if self.labels_from is None:
+            return W.labelled_windows(self.with_bounds)
+        return W.labelled_windows(W.attach_bounds(W.with_time_us(self.labels_from), self.bounds))
+
     def labels(self) -> DataFrame:
-        return W.label_windows(self.spine(), W.labelled_windows(self.with_bounds))
+        return W.label_windows(self.spine(), self._labelled())
 
     def gap_groups(self) -> DataFrame:
         times = W.distinct_times_with_previous(self.events)
@@ -266,7 +279,7 @@ class Windowed:
             F.col("std_depth").alias("std_depth_region"),
         )
         if with_label:
-            labelled = W.labelled_windows(self.with_bounds)
+            labelled = self._labelled()
             out = out.join(labelled, ["region_id", "window_idx"], "left").withColumn(
                 "target_label", F.coalesce(F.col("label"), F.lit(0)).cast("int")
             ).drop("label")

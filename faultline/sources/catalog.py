@@ -184,6 +184,18 @@ def region_rows(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFrame:
     )
 
 
+def region_magnitudes(raw: DataFrame, regions: Sequence[RegionSettings]) -> DataFrame:
+    """``region_id, origin_time, magnitude`` of every stored row inside a region, repeats kept.
+
+    Enough to find windows followed by a large event: a repeated row marks
+    the same windows again, so no de-duplication shuffle is needed.
+    """
+    rows = _in_regions(raw, regions).select(
+        "origin_time", "latitude", "longitude", parse_number("magnitude").alias("magnitude")
+    )
+    return _tag_regions(rows, regions).select("region_id", "origin_time", "magnitude")
+
+
 def year_of(ts) -> F.Column:
     """UTC year of a timestamp, independent of the session time zone."""
     days = floor_div(us(ts), F.lit(86_400_000_000)).cast("int")
