@@ -1,4 +1,4 @@
-"""Properties: window features equal a brute force, and sampling keeps its laws."""
+"""Properties: window features equal a brute force, training and serving agree, and sampling keeps its laws."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from faultline.config import DEFAULT_REGION
 from faultline.operators import sampling as S
-from faultline.operators.features import Windowed
+from faultline.operators.features import REGIONAL_FEATURES, Windowed
 from faultline.sources.catalog import region_events
 from faultline.tables import CATALOG_SCHEMA
 
@@ -253,3 +253,45 @@ def test_walk_forward_split_never_overlaps(spark):
     first_test_start = test[0] - dt2.timedelta(days=90)
     assert all(t + dt2.timedelta(days=30) <= first_test_start for t in train)
     assert len(train) + len(test) + sum(1 for r in out if r["split"] == "gap") == 200
+
+
+def test_training_and_serving_features_agree_on_the_same_events(spark):
+    from faultline.config import DEFAULT_REGION
+    from faultline.operators import serving as SV
+
+    # Made-up catalog on whole seconds: a request whose as-of time is one
+    # microsecond before a window's end sees exactly that window's events.
+    rng = np.random.default_rng(7)
+    rows = []
+    for n in range(400):
+        t = T0 + dt.timedelta(seconds=int(rng.integers(0, 360 * DAY_S)))
+        lat = float(rng.choice([33.2, 33.7, 35.1]))
+        rows.append((f"e{n}", "tt", t, lat, -117.6, str(round(float(rng.uniform(0, 20)), 2)),
+                     str(round(float(rng.choice([1.8, 2.2, 2.6, 3.0, 3.9, 4.5])), 1)), "ml", None))
+    raw = spark.createDataFrame(rows, CATALOG_SCHEMA)
+    events = region_events(raw, [DEFAULT_REGION])
+    w = Windowed.of(events, [DEFAULT_REGION])
+    train = {r["window_idx"]: r for r in w.regional(with_label=False).collect()}
+    train_cells = {
+        (r["window_idx"], r["cell_i"], r["cell_j"]): r for r in w.cells().collect()
+    }
+    picked = [k for k, r in train.items() if r["seismicity_rate_region"] >= 3][::5]
+    assert picked
+    one_us = dt.timedelta(microseconds=1)
+    requests = spark.createDataFrame(
+        [(k, DEFAULT_REGION.region_id, train[k]["window_end"] - one_us, None) for k in picked],
+        "request_id long, region_id long, as_of timestamp, threshold double",
+    )
+    regional, cells = SV.trailing_features(requests, events, DEFAULT_REGION)
+    served = {r["request_id"]: r for r in regional.collect()}
+    assert sorted(served) == sorted(picked)
+    for k in picked:
+        for c in REGIONAL_FEATURES:
+            a, b = served[k][c], train[k][c]
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), (k, c)
+    served_cells = {(r["request_id"], r["cell_i"], r["cell_j"]): r for r in cells.collect()}
+    assert set(served_cells) == {key for key in train_cells if key[0] in set(picked)}
+    for key, r in served_cells.items():
+        for c in ("seismicity_rate", "b_value", "mean_magnitude"):
+            a, b = r[c], train_cells[key][c]
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), (key, c)
