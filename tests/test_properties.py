@@ -198,6 +198,22 @@ def test_scan_is_pruned_and_filtered(spark, small):
             assert not re.search(r"(?<![\w])place#", section), section
 
 
+def test_labels_read_few_columns_and_skip_the_repeat_removal(spark, small):
+    from faultline.plans.window_jobs import label_windows
+
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        label_windows(spark, small).explain("formatted")
+    schemas = [line for line in buf.getvalue().splitlines() if "ReadSchema" in line]
+    assert schemas
+    for line in schemas:
+        assert "magnitude" in line or "origin_time" in line
+        assert "event_id" not in line and "place" not in line, line
+
+
 def test_gap_sums_survive_a_hot_instant(spark):
     rows = [(f"h{i}", "tt", T0, 34.0, -118.0, "5", "2.5", "ml", None) for i in range(300)]
     rows += [(f"t{i}", "tt", T0 + dt.timedelta(days=i), 34.0, -118.0, "5", "2.5", "ml", None) for i in range(1, 200)]
