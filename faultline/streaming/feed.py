@@ -113,13 +113,18 @@ class RawLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._seen = False
 
     def _exists(self) -> bool:
+        """Whether the log holds rows; listed only until it has been seen once."""
+        if self._seen:
+            return True
         try:
             self.spark.read.parquet(self.path).schema
-            return True
+            self._seen = True
         except Exception:
             return False
+        return True
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -134,7 +139,11 @@ class RawLog:
                 return
             held = self.read().filter(F.col("arrival_day").isin(days)).select("arrival_day", "seq")
             rows = rows.join(held, ["arrival_day", "seq"], "left_anti")
-        rows.write.mode("append").partitionBy("arrival_day").parquet(self.path)
+        # Range partitioning keeps each task's days contiguous (about one
+        # file per day and batch) and still splits a busy day over tasks.
+        rows.repartitionByRange("arrival_day", "seq").write.mode("append").partitionBy("arrival_day").parquet(
+            self.path
+        )
 
 
 class CatalogState:
