@@ -185,7 +185,8 @@ class WindowFeatureTable:
         lo_us = t0 + int(span["lo"]) * s.step_us
         hi_us = t0 + int(span["hi"]) * s.step_us + s.window_us
         fresh = self._features(w.within(lo_us, hi_us), only=affected)
-        blocks = fresh.select("block").distinct()
+        # Every affected window has a fresh row, so its blocks are the ones rewritten.
+        blocks = affected.select(F.floor(F.col("window_idx") / F.lit(self.BLOCK)).cast("long").alias("block")).distinct()
         kept = (
             self.spark.read.parquet(self.path)
             .join(blocks, "block", "left_semi")
