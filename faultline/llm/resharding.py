@@ -143,6 +143,7 @@ def _slotted(placed: DataFrame) -> DataFrame:
     before = W.partitionBy("shard").orderBy("origin", "block").rowsBetween(W.unboundedPreceding, -1)
     bases = parts.select("shard", "origin", "block", "first", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("base"))
     slot = F.col("base") + F.col("place") - F.col("first")
-    return placed.join(bases, ["shard", "origin", "block"]).select(
+    # at most one row per block and transfer, whatever the number of documents
+    return placed.join(F.broadcast(bases), ["shard", "origin", "block"]).select(
         "doc_id", "text", "size", "shard", slot.cast("long").alias("slot")
     )
