@@ -81,15 +81,20 @@ LAYOUTS = [
     the sun adds its part, so that heights differ from week to week.</p><div class="advertisement">An offer for you, only
     today and only here.</div><p data-main>Harbours print tables.</p><section class="comments"><p>First comment, of some
     length, by a reader who disagrees with the article.</p></section></article><footer>Imprint</footer></body>""",
+    """<body><nav><a href="/">Home</a></nav><div data-main><h1>Plain page</h1><p>Short start.</p><p>A page whose author gave
+    no names to its parts, but wrote some paragraphs, one after another, of different lengths.</p><p>The end.</p></div>
+    <div class="ad">Half price.</div><section data-main><h2>More</h2><p>And one more part.</p></section><footer>Imprint
+    </footer></body>""",
 ]
 
 
 class Block:
-    __slots__ = ("tag", "names", "parent", "length", "linked", "marked")
+    __slots__ = ("tag", "names", "parent", "length", "linked", "marked", "holds_text")
 
     def __init__(self, tag: str, names: str, parent: int, marked: bool):
         self.tag, self.names, self.parent, self.marked = tag, names, parent, marked
         self.length = self.linked = 0
+        self.holds_text = ROLE.get(tag) == "article" or bool(CONTENT_NAMES.search(names))
 
 
 class Page(HTMLParser):
@@ -206,11 +211,14 @@ class TreeModel:
                 for fact in shown:
                     seen[fact, state] += weight
                 if block.parent >= 0:
-                    pairs[labels[block.parent], state] += weight
+                    pairs[page.blocks[block.parent].holds_text, labels[block.parent], state] += weight
         facts = {fact for fact, _ in seen}
         self.single = {f: [math.log((seen[f, s] + 0.3) / (states[s] + 1.5)) for s in range(3)] for f in facts}
-        above = [sum(pairs[p, s] for s in range(3)) for p in range(3)]
-        self.pair = [[(pairs[p, s] + 0.1) / (above[p] + 0.3) for s in range(3)] for p in range(3)]
+        #: For parents that are not, and that are, made or named to hold an article.
+        self.pairs = [
+            [[(pairs[h, p, s] + 0.1) / (sum(pairs[h, p, x] for x in range(3)) + 0.3) for s in range(3)] for p in range(3)]
+            for h in (False, True)
+        ]
 
     def marginals(self, page: Page) -> list[tuple[float, float, float]]:
         """Probability of each state for every block (sum-product on the tree)."""
@@ -223,7 +231,8 @@ class TreeModel:
         belief, up = own, [None] * len(own)
         for i in range(len(own) - 1, 0, -1):
             a, b, c = belief[i]
-            message = [p[0] * a + p[1] * b + p[2] * c for p in self.pair]
+            pair = self.pairs[page.blocks[page.blocks[i].parent].holds_text]
+            message = [p[0] * a + p[1] * b + p[2] * c for p in pair]
             total = sum(message)
             up[i] = x, y, z = [m / total for m in message]
             above = belief[page.blocks[i].parent]
@@ -232,8 +241,8 @@ class TreeModel:
             above[2] *= z
             total = sum(above)
             above[:] = [m / total for m in above]
-        (a0, b0, c0), (a1, b1, c1), (a2, b2, c2) = self.pair
         for i in range(1, len(own)):
+            (a0, b0, c0), (a1, b1, c1), (a2, b2, c2) = self.pairs[page.blocks[page.blocks[i].parent].holds_text]
             # the parent's belief without what this child told it
             x, y, z = (p / max(u, 1e-300) for p, u in zip(belief[page.blocks[i].parent], up[i]))
             a, b, c = belief[i]
