@@ -24,9 +24,9 @@ def parse_number(c) -> Column:
     """Text to double: trimmed plain or exponent numbers; anything else is null.
 
     Words, empty text, NaN, infinities and comma decimals all become null, and
-    the row is kept.
+    the row is kept.  Tabs and line breaks around a number count as white space.
     """
-    text = F.trim(_col(c).cast("string"))
+    text = F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 

@@ -247,7 +247,7 @@ class Windowed:
         """Nine regional statistics per window; empty windows included.
 
         ``windows`` (a ``window_idx`` column) limits the work to those
-        windows; it is a small set and is broadcast.
+        windows.
         """
         keys = ["region_id", "window_idx"]
         spine = self.spine()
@@ -255,7 +255,7 @@ class Windowed:
         if with_gaps:
             groups = groups.unionByName(self.gap_groups(), allowMissingColumns=True)
         if windows is not None:
-            only = F.broadcast(windows.select("window_idx").distinct())
+            only = windows.select("window_idx").distinct()
             groups = groups.join(only, "window_idx", "left_semi")
             spine = spine.join(only, "window_idx", "left_semi")
         stats = window_stats(groups, keys)
@@ -307,7 +307,7 @@ class Windowed:
         rows = with_cells(self.with_bounds).filter(F.col("cell_i").isNotNull())
         groups = range_groups(rows, ["region_id", "cell_i", "cell_j", "min_cell_events"])
         if windows is not None:
-            groups = groups.join(F.broadcast(windows.select("window_idx").distinct()), "window_idx", "left_semi")
+            groups = groups.join(windows.select("window_idx").distinct(), "window_idx", "left_semi")
         grouped = groups.groupBy("region_id", "window_idx", "cell_i", "cell_j", "min_cell_events").agg(
             F.sum("n").alias("seismicity_rate"),
             F.sum("n_complete").alias("n_complete"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from faultline import tables
 from faultline.config import load_regions
 from faultline.functions.columns import parse_number
 from faultline.plans.common import write_table
-from faultline.session import table_path
+from faultline.session import new_version, publish, published, table_path
 from faultline.sources import catalog as cat
 from faultline.sources import chunks, service
 
@@ -38,16 +40,31 @@ def ingest_service_events(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = tables.service_events(spark, root)
     write_table(service.empty_chunks(raw), "empty_chunks")
-    path = table_path(spark, "ingested_catalog")
-    cat.write_catalog_parquet(service.ingest(raw), path, mode="overwrite")
+    path = new_version(spark, _ingested_name(root))
+    cat.write_catalog_parquet(service.ingest(raw), path, mode="errorifexists")
+    publish(spark, _ingested_name(root), path)
     return cat.read_catalog_parquet(spark, path).select(*service.CATALOG_COLUMNS)
 
 
+def _ingested_name(root: str) -> str:
+    return "ingested_catalog-" + hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _ingested_catalog(spark: SparkSession, root: str, force: bool) -> DataFrame:
+    """What an earlier ingest of the same responses stored, else a new ingest."""
+    path = None if force else published(spark, _ingested_name(root))
+    if path:
+        return cat.read_catalog_parquet(spark, path).select(*service.CATALOG_COLUMNS)
+    return ingest_service_events(spark, root)
+
+
 def _stored_catalog(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         df = tables.quake_catalog(spark, root)
         return None if df.isEmpty() else df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -71,7 +88,7 @@ def load_or_ingest(
             "magnitude_type",
             "place",
         )
-    ingested = ingest_service_events(spark, root)
+    ingested = _ingested_catalog(spark, root, force)
     return ingested.withColumn("place", F.lit(None).cast("string"))
 
 
@@ -86,7 +103,7 @@ def stored_or_ingested(spark: SparkSession, root: str, force: bool = False) -> D
     stored = None if force else _stored_catalog(spark, root)
     if stored is not None:
         return stored
-    ingested = ingest_service_events(spark, root)
+    ingested = _ingested_catalog(spark, root, force)
     return ingested.select(
         "event_id",
         F.lit(None).cast("string").alias("network"),

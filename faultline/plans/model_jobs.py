@@ -8,11 +8,13 @@ recomputing the features, and a lost executor costs only its tasks.
 
 Within one Spark application a prepared table set is reused by every job on
 the same input folder, and a bundle trained once is loaded by the scoring
-jobs from where it was saved.
+jobs from where it was saved, also in later applications when
+``spark.faultline.store.dir`` names a durable folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from faultline.operators import metrics as M
 from faultline.operators import models as ML
 from faultline.operators import sampling as S
+from faultline.plans.catalog_jobs import stored_or_ingested
 from faultline.plans.common import write_table
 from faultline.plans.feature_jobs import TrainingTables, design_frame, training_tables
-from faultline.session import table_path
+from faultline.session import new_version, publish, published, table_path
 
 SEED = 42
 TEST_SHARE = 0.3
@@ -45,12 +48,21 @@ class Prepared:
 
 
 _PREPARED: dict[tuple[str, str], Prepared] = {}
-_BUNDLES: dict[tuple[str, str], str] = {}
 _BOOSTED: dict[tuple[str, str], tuple] = {}
 
 
+def _inputs(spark: SparkSession, root: str) -> str:
+    """Digest of the catalog's files, so that new data never meets an old result."""
+    files = stored_or_ingested(spark, root).inputFiles()
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
+
+
 def _key(spark: SparkSession, root: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, root.rstrip("/"))
+    return (spark.sparkContext.applicationId, _inputs(spark, root))
+
+
+def _bundle_name(spark: SparkSession, root: str) -> str:
+    return f"nowcast_bundle-{_inputs(spark, root)}"
 
 
 def prepare(spark: SparkSession, root: str) -> Prepared:
@@ -163,26 +175,26 @@ def train_nowcast_model(spark: SparkSession, root: str) -> DataFrame:
     ordered feature list, settings and the best-F1 threshold), the test
     scores, the confusion counts and the threshold report.
     """
-    key = _key(spark, root)
     p = prepare(spark, root)
     write_table(p.tables.kept, "feature_table")
     model, scores = fit_boosted(spark, root)
     threshold = _best_threshold(scores)
-    path = table_path(spark, "nowcast_bundle")
+    path = new_version(spark, _bundle_name(spark, root))
     ML.save_bundle(spark, ML.Bundle(model, p.tables.vocabulary, p.tables.settings, threshold), path)
     run = scores.select(F.lit("test").alias("run_id"), "label", "probability")
     write_table(M.confusion(run, 0.5, strict=True), "test_confusion")
     write_table(M.threshold_report(run), "test_threshold_report")
-    _BUNDLES[key] = path
+    publish(spark, _bundle_name(spark, root), path)
     return scores
 
 
 def trained_bundle(spark: SparkSession, root: str) -> tuple[ML.Bundle, str]:
-    """The bundle trained on this input in this application, training it if needed."""
-    key = _key(spark, root)
-    if key not in _BUNDLES:
+    """The bundle last trained on this input, by any application that shares the
+    store folder; trained now if there is none."""
+    path = published(spark, _bundle_name(spark, root))
+    if path is None:
         train_nowcast_model(spark, root)
-    path = _BUNDLES[key]
+        path = published(spark, _bundle_name(spark, root))
     return ML.load_bundle(spark, path), path
 
 
@@ -235,9 +247,9 @@ def grid_search_boosted(spark: SparkSession, root: str, preset: str = "fine_cell
     """Boosted-tree search by 5-fold F1, refit on the oversampled training set."""
     folds = _with_folds(spark, root)
     cv = ML.grid_search(ML.boosted(SEED), ML.BOOSTED_GRIDS[preset], folds, n_folds=N_FOLDS)
-    best = cv.bestModel
-    est = ML.boosted(SEED)
-    refit = est.copy(best.extractParamMap()).fit(ML.as_vectors(_resampled(spark, root)))
+    chosen = max(zip(cv.avgMetrics, range(len(cv.avgMetrics))), key=lambda x: (x[0], -x[1]))[1]
+    winner = {param.name: value for param, value in cv.getEstimatorParamMaps()[chosen].items()}
+    refit = ML.boosted(SEED, **winner).fit(ML.as_vectors(_resampled(spark, root)))
     return _search_report(spark, root, cv, refit)
 
 

@@ -80,10 +80,13 @@ def score_requests(spark: SparkSession, root: str, bundle: ML.Bundle) -> DataFra
     )
 
 
-def nowcast_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Nowcasts of all requests with the saved bundle, written as the nowcasts table."""
-    _, path = trained_bundle(spark, root)
-    bundle = ML.load_bundle(spark, path)
+def nowcast_batch(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Nowcasts of all requests with a saved bundle, written as the nowcasts table.
+
+    ``bundle_path`` names a bundle that any earlier application saved; without it
+    the one last trained on this catalog is used.
+    """
+    bundle = ML.load_bundle(spark, bundle_path) if bundle_path else trained_bundle(spark, root)[0]
     return write_table(score_requests(spark, root, bundle), "nowcasts")
 
 

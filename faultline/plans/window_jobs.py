@@ -25,8 +25,12 @@ def _region_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_bounds(spark: SparkSession, root: str) -> DataFrame:
-    """Row count and first and last origin time of the region catalog."""
-    return W.catalog_bounds(_region_catalog(spark, root)).select("events", "first_time", "last_time")
+    """Row count and first and last origin time of the region catalog; one row, also without events."""
+    return _region_catalog(spark, root).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("origin_time").alias("first_time"),
+        F.max("origin_time").alias("last_time"),
+    )
 
 
 def window_spine(spark: SparkSession, root: str) -> DataFrame:

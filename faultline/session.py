@@ -10,8 +10,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Folder for what must outlive an application: ingested catalogs and model
+# bundles.  Without it they are kept with the run's own tables.
+STORE_CONF = "spark.faultline.store.dir"
 TABLES_CONF = "spark.faultline.tables.dir"
 
 
@@ -58,3 +64,36 @@ def tables_dir(spark: SparkSession) -> str:
 
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{tables_dir(spark)}/{name}"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A Parquet table, or None when its folder does not exist; other errors are raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _versions(spark: SparkSession, name: str) -> str:
+    base = spark.conf.get(STORE_CONF, None) or tables_dir(spark)
+    return f"{base.rstrip('/')}/{name}"
+
+
+def new_version(spark: SparkSession, name: str) -> str:
+    """A path for the next version of a stored result; earlier versions stay readable."""
+    return f"{_versions(spark, name)}/{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make a completely written version the current one."""
+    row = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+    row.coalesce(1).write.mode("append").parquet(f"{_versions(spark, name)}/published")
+
+
+def published(spark: SparkSession, name: str) -> str | None:
+    """Path of the current version, if there is one."""
+    rows = read_if_present(spark, f"{_versions(spark, name)}/published")
+    return rows.agg(F.max_by("path", "published_at")).first()[0] if rows is not None else None

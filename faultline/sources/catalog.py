@@ -36,25 +36,24 @@ CLEAN_SCHEMA = T.StructType(
 
 
 def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed text catalog with a fixed schema; numbers stay text.
+    """Read a headed text catalog with a fixed schema; magnitude and depth stay text.
 
-    Origin times are accepted with or without fractional seconds.
+    Columns are matched by the names in the header, in any order; those that the
+    file lacks are null.  Origin times may have a space or a ``T`` between date and
+    time, any number of fractional digits, and a zone (UTC without one).
     """
-    text_schema = T.StructType(
-        [
-            T.StructField(f.name, T.StringType() if f.name != "origin_time" else T.TimestampType())
-            if f.name not in ("latitude", "longitude")
-            else T.StructField(f.name, T.DoubleType())
-            for f in CATALOG_SCHEMA.fields
-        ]
-    )
-    return (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
-        .csv(path)
-    )
+    text = spark.read.option("header", True).csv(path)
+
+    def column(field: T.StructField):
+        if field.name not in text.columns:
+            value = F.lit(None)
+        elif field.name in ("latitude", "longitude"):
+            value = parse_number(field.name)
+        else:
+            value = F.col(field.name)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return text.select(*map(column, CATALOG_SCHEMA.fields))
 
 
 def clean_catalog(raw: DataFrame) -> DataFrame:

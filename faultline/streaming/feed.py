@@ -10,10 +10,10 @@ as a batch run once:
 * the raw log appends only messages whose ``seq`` it does not hold yet; the
   log is partitioned by arrival day and a batch compares only against the
   days it touches;
-* the current catalog is partitioned into hash buckets of ``event_id``; a
-  batch merges its winners into the buckets it touches and overwrites exactly
-  those buckets.  Deleted events stay as tombstones, so an older version
-  arriving later cannot bring them back; readers filter them out.
+* the current catalog is a table per batch with the batch's newest versions,
+  merged on reading and compacted now and then.  Deleted events stay as
+  tombstones, so an older version arriving later cannot bring them back;
+  readers filter them out.
 
 Merging keeps, per event, the row with the highest version, then the later
 arrival, then the higher ``seq``, which is the same whatever the order of
@@ -27,14 +27,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultline.functions.columns import nan_to_null, trimmed_type, unix_day, us
-from faultline.session import checkpoint_dir
+from faultline.session import checkpoint_dir, read_if_present
 from faultline.tables import FEED_SCHEMA
 
-# Fewest hash buckets of the current catalog; a batch rewrites only those it
-# touches, so a large catalog wants many (by default the shuffle partitions).
-MIN_BUCKETS = 16
 STATE_COLUMNS = [
     "event_id",
     "op",
@@ -50,14 +48,21 @@ STATE_COLUMNS = [
 ]
 
 
-def write_replay_files(feed: DataFrame, folder: str, n_files: int) -> str:
-    """Write a stored feed as ``n_files`` files cut in arrival order, for replay as a stream."""
-    (
-        feed.repartitionByRange(n_files, "arrived_at", "seq")
-        .sortWithinPartitions("arrived_at", "seq")
-        .write.mode("errorifexists")
-        .parquet(folder)
-    )
+def write_replay_files(feed: DataFrame, folder: str, periods: int, files: int = 1) -> str:
+    """Land a stored feed for replay: one arrival period after the other.
+
+    A file stream takes files in the order they were written, so each period is
+    complete before the next begins; with ``files`` files per batch, a batch is
+    one period.  Every period has ``files`` files, written by as many tasks.
+    """
+    at = F.unix_micros("arrived_at")
+    cuts = [i / periods for i in range(1, periods)]
+    ends = feed.agg(F.percentile_approx(at, cuts, 10_000).alias("ends")).first()["ends"] if cuts else []
+    ends = sorted(set(ends or []))
+    for low, high in zip([None, *ends], [*ends, None]):
+        rows = feed if low is None else feed.filter(F.col("arrived_at") > F.timestamp_micros(F.lit(low)))
+        rows = rows if high is None else rows.filter(F.col("arrived_at") <= F.timestamp_micros(F.lit(high)))
+        rows.repartition(files).sortWithinPartitions("arrived_at", "seq").write.mode("append").parquet(folder)
     return folder
 
 
@@ -119,12 +124,8 @@ class RawLog:
         """Whether the log holds rows; listed only until it has been seen once."""
         if self._seen:
             return True
-        try:
-            self.spark.read.parquet(self.path).schema
-            self._seen = True
-        except Exception:
-            return False
-        return True
+        self._seen = read_if_present(self.spark, self.path) is not None
+        return self._seen
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -147,91 +148,94 @@ class RawLog:
 
 
 class CatalogState:
-    """The merged current catalog, kept in hash buckets of ``event_id``."""
+    """The merged current catalog, kept as batches of winning versions.
+
+    Every micro-batch adds a folder of its own and never touches another.  Folders
+    are numbered by the state and named for the messages they hold, so a batch
+    retried after a crash replaces only what it wrote itself, and a stream with
+    a new checkpoint adds to what is there.  Reading merges the batches.  Every ``compact_every`` batches the merged catalog is
+    written as one new table; it counts from the moment its record is added,
+    after the table is complete.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
         self.spark = spark
         self.path = path
-        self.staging = f"{path}_staging"
-        self.meta = f"{path}_buckets"
-        stored = self._stored_buckets()
-        if stored is not None:
-            buckets = stored
-        elif buckets is None:
-            buckets = max(MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self.buckets = buckets
-        if stored is None:
-            spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode(
-                "overwrite"
-            ).text(self.meta)
-
-    def _stored_buckets(self) -> int | None:
-        """The bucket count recorded by an earlier run on the same state, if any.
-
-        Bucketing must not change under a state, or a merge would miss rows.
-        """
-        try:
-            rows = self.spark.read.text(self.meta).collect()
-        except Exception:
-            return None
-        return int(rows[0]["value"]) if rows else None
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col("event_id")), F.lit(self.buckets)).cast("int")
-
-    def read(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], _state_schema(self.spark))
+        self.compact_every = compact_every
+
+    def _compacted(self) -> tuple[int, str] | None:
+        """Last batch in the newest compacted table, and where it is."""
+        records = read_if_present(self.spark, f"{self.path}/compacted")
+        newest = records.agg(F.max(F.struct("upto", "table"))).first()[0] if records is not None else None
+        return (newest["upto"], newest["table"]) if newest else None
+
+    def _batches(self) -> DataFrame | None:
+        schema = _state_schema().add("batch", "long").add("messages", "string")
+        return read_if_present(self.spark, f"{self.path}/batches", schema)
+
+    def _number(self, batch_id: int, won: DataFrame) -> tuple[int, str]:
+        """The batch's place in the state, the same again when it is retried."""
+        row = won.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("seq", "event_id")).alias("digest")).first()
+        name = f"{batch_id}_{row['n']}_{row['digest']}"
+        batches = self._batches()
+        if batches is None:
+            return 0, name
+        same = F.max(F.when(F.col("messages") == name, F.col("batch")))
+        known = batches.agg(same.alias("same"), F.max("batch").alias("last")).first()
+        return (known["same"] if known["same"] is not None else (known["last"] or 0) + 1), name
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Newest version of every event; ``before`` leaves out that batch and later ones."""
+        batches = self._batches()
+        if batches is None:
+            return self.spark.createDataFrame([], _state_schema())
+        if before is not None:
+            batches = batches.filter(F.col("batch") < before)
+        done = self._compacted()
+        if done and (before is None or done[0] < before):
+            table = self.spark.read.schema(_state_schema()).parquet(done[1])
+            later = batches.filter(F.col("batch") > done[0]).select(*STATE_COLUMNS)
+            return latest_versions(table.unionByName(later))
+        return latest_versions(batches.select(*STATE_COLUMNS))
 
     def merge(self, batch: DataFrame, batch_id: int, track_changes: bool = False) -> DataFrame | None:
-        """Merge a batch of messages; rewrites only the buckets it touches.
+        """Add a batch of messages; its cost follows the batch, not the catalog.
 
-        With ``track_changes``, returns the changed events before and after
-        the merge (their time and place, and ``side`` 'before' or 'after',
-        written next to the staged buckets); otherwise, or for an empty
-        batch, returns None.  Buckets are written in time order, so time
-        filters on the state skip row groups.
+        With ``track_changes``, returns the changed events before and after the
+        merge (their time and place, and ``side`` 'before' or 'after');
+        otherwise, or for an empty batch, returns None.
         """
-        winners = latest_versions(normalized(batch.dropDuplicates(["seq"]))).withColumn(
-            "bucket", self._bucket()
-        )
-        touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
-        if not touched:
+        won = latest_versions(normalized(batch.dropDuplicates(["seq"])))
+        if won.isEmpty():
             return None
-        held = self.read().filter(F.col("bucket").isin(touched))
-        merged = latest_versions(held.select(*STATE_COLUMNS).unionByName(winners.select(*STATE_COLUMNS)))
-        staged_path = f"{self.staging}/batch={batch_id}"
-        merged.withColumn("bucket", self._bucket()).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        changed_path = None
+        number, name = self._number(batch_id, won)
+        target = f"{self.path}/batches/batch={number}/messages={name}"
+        won.sortWithinPartitions("origin_time").write.mode("overwrite").parquet(target)
+        written = self.spark.read.schema(_state_schema()).parquet(target)
+        changed = None
         if track_changes:
-            ids = winners.select("event_id").distinct()
-            where = ["op", "origin_time", "latitude", "longitude"]
+            ids, where = written.select("event_id"), ["op", "origin_time", "latitude", "longitude"]
+            held = self.read(before=number).join(ids, "event_id", "left_semi")
+            after = latest_versions(held.unionByName(written))
             changed = (
-                held.join(ids, "event_id")
-                .select(*where, F.lit("before").alias("side"))
-                .unionByName(staged.join(ids, "event_id").select(*where, F.lit("after").alias("side")))
+                held.select(*where, F.lit("before").alias("side"))
+                .unionByName(after.select(*where, F.lit("after").alias("side")))
+                .checkpoint()
             )
-            changed_path = f"{self.staging}/changed/batch={batch_id}"
-            changed.write.mode("overwrite").parquet(changed_path)
-        (
-            staged.repartition("bucket")
-            .sortWithinPartitions("origin_time")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
-        return self.spark.read.parquet(changed_path) if changed_path else None
+        if (number + 1) % self.compact_every == 0:
+            self._compact(number)
+        return changed
 
+    def _compact(self, upto: int) -> None:
+        table = f"{self.path}/tables/{uuid.uuid4().hex}"
+        self.read(before=upto + 1).repartitionByRange("origin_time").sortWithinPartitions("origin_time").write.parquet(table)
+        record = self.spark.createDataFrame([(upto, table)], "upto long, table string")
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/compacted")
 
-def _state_schema(spark: SparkSession):
-    from pyspark.sql import types as T
 
+def _state_schema() -> T.StructType:
     fields = {f.name: f for f in FEED_SCHEMA.fields}
-    return T.StructType([fields[c] for c in STATE_COLUMNS] + [T.StructField("bucket", T.IntegerType())])
+    return T.StructType([fields[c] for c in STATE_COLUMNS])
 
 
 def stream_folder(spark: SparkSession, name: str) -> str:

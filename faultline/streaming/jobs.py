@@ -21,23 +21,29 @@ from faultline.operators.features import Windowed
 from faultline.sources.catalog import in_box
 from faultline.streaming import feed as FD
 
-# Files the stored feed is cut into when it is replayed as a stream.
-REPLAY_FILES = 8
+# Arrival periods of a replayed feed; each is one micro-batch.
+REPLAY_PERIODS = 8
 
 
-def replay_folder(spark: SparkSession, root: str, n_files: int = REPLAY_FILES) -> str:
-    """Land the stored feed as arrival-ordered files for replay."""
+def replay_folder(spark: SparkSession, root: str, periods: int = REPLAY_PERIODS) -> tuple[str, int]:
+    """Land the stored feed in arrival order: its folder and the files of a period."""
     folder = FD.stream_folder(spark, "feed-replay")
-    return FD.write_replay_files(tables.event_feed(spark, root), folder, n_files)
+    feed = tables.event_feed(spark, root)
+    # enough rows that no task is left without any, which would write no file
+    files = max(1, min(spark.sparkContext.defaultParallelism, feed.count() // (periods * 10_000)))
+    return FD.write_replay_files(feed, folder, periods, files), files
+
+
+def _follow(spark: SparkSession, root: str, on_batch, checkpoint: str) -> None:
+    folder, files = replay_folder(spark, root)
+    FD.run_feed_job(spark, folder, on_batch, checkpoint, files)
 
 
 def stream_catalog_append(spark: SparkSession, root: str) -> DataFrame:
     """Raw feed log with every delivered message once, however often it arrived."""
     base = FD.stream_folder(spark, "raw-log")
     log = FD.RawLog(spark, f"{base}/table")
-    FD.run_feed_job(
-        spark, replay_folder(spark, root), lambda df, _: log.append(df), f"{base}/checkpoint"
-    )
+    _follow(spark, root, lambda df, _: log.append(df), f"{base}/checkpoint")
     return log.read().select(
         "seq", "event_id", "op", "version", "arrived_at", "origin_time", "magnitude"
     )
@@ -47,7 +53,7 @@ def apply_feed_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Current catalog of the feed: newest version per event, deleted events absent."""
     base = FD.stream_folder(spark, "catalog")
     state = FD.CatalogState(spark, f"{base}/state")
-    FD.run_feed_job(spark, replay_folder(spark, root), state.merge, f"{base}/checkpoint")
+    _follow(spark, root, state.merge, f"{base}/checkpoint")
     return FD.current_catalog(state.read())
 
 
@@ -93,8 +99,7 @@ class WindowFeatureTable:
     """
 
     BLOCK = 256
-    # Largest number of affected windows refreshed one by one.
-    MAX_AFFECTED = 100_000
+    EMPTY = "window_end timestamp, seismicity_rate long, b_value double, max_magnitude double"
 
     def __init__(self, spark: SparkSession, path: str, settings: RegionSettings):
         self.spark = spark
@@ -105,6 +110,7 @@ class WindowFeatureTable:
         self.full_refreshes = 0
         self.partial_refreshes = 0
         self.extent_scans = 0
+        self.written = False
 
     def _extent(self, events: DataFrame, changed: DataFrame | None) -> tuple[int, int] | None:
         """First and last event time (microseconds) of the region after a batch.
@@ -148,6 +154,7 @@ class WindowFeatureTable:
         if not full:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("block").parquet(self.path)
+        self.written |= not self.spark.read.parquet(staged).isEmpty()
 
     def refresh(self, catalog: DataFrame, changed: DataFrame | None, batch_id: int) -> None:
         """Bring the table up to date after a batch changed ``changed`` events."""
@@ -174,10 +181,6 @@ class WindowFeatureTable:
         n = span["n"]
         if n == 0:
             return
-        if n > self.MAX_AFFECTED:
-            self.full_refreshes += 1
-            self._write(self._features(w), batch_id, full=True)
-            return
         self.partial_refreshes += 1
         # Only events inside the affected windows' time span can reach them.
         s = self.settings
@@ -218,7 +221,7 @@ class CellFeatureTable(WindowFeatureTable):
         cells = w.cells(windows=only).select("window_idx", *self.CELL_COLUMNS)
         spine = w.spine().select("window_idx")
         if only is not None:
-            spine = spine.join(F.broadcast(only.select("window_idx").distinct()), "window_idx", "left_semi")
+            spine = spine.join(only.select("window_idx").distinct(), "window_idx", "left_semi")
         types = {f.name: f.dataType for f in cells.schema.fields}
         markers = spine.select("window_idx", *[F.lit(None).cast(types[c]).alias(c) for c in self.CELL_COLUMNS])
         b = w.bounds[0]
@@ -245,7 +248,7 @@ def _run_feature_table(spark: SparkSession, root: str, table: WindowFeatureTable
         changed = state.merge(batch, batch_id, track_changes=True)
         table.refresh(FD.current_catalog(state.read()), changed, batch_id)
 
-    FD.run_feed_job(spark, replay_folder(spark, root), on_batch, f"{base}/checkpoint")
+    _follow(spark, root, on_batch, f"{base}/checkpoint")
 
 
 def stream_cell_features(spark: SparkSession, root: str) -> DataFrame:
@@ -258,10 +261,7 @@ def stream_cell_features(spark: SparkSession, root: str) -> DataFrame:
     base = FD.stream_folder(spark, "cell-features")
     table = CellFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
     _run_feature_table(spark, root, table, base)
-    try:
-        return table.read()
-    except Exception:
-        return spark.createDataFrame([], CellFeatureTable.EMPTY)
+    return table.read() if table.written else spark.createDataFrame([], CellFeatureTable.EMPTY)
 
 
 def stream_window_features(spark: SparkSession, root: str) -> DataFrame:
@@ -269,10 +269,10 @@ def stream_window_features(spark: SparkSession, root: str) -> DataFrame:
     base = FD.stream_folder(spark, "window-features")
     table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
     _run_feature_table(spark, root, table, base)
-    try:
-        return table.read()
-    except Exception:
-        return spark.createDataFrame([], "window_end timestamp, seismicity_rate long, b_value double, max_magnitude double")
+    return table.read() if table.written else spark.createDataFrame([], WindowFeatureTable.EMPTY)
+
+
+NOWCASTS = "batch_id long, window_end timestamp, events long, probability double, prediction int"
 
 
 def latest_nowcast(catalog: DataFrame, bundle: ML.Bundle, batch_id: int) -> DataFrame:
@@ -286,8 +286,8 @@ def latest_nowcast(catalog: DataFrame, bundle: ML.Bundle, batch_id: int) -> Data
     spark = catalog.sparkSession
     as_of_us = events.select(F.max(F.unix_micros("origin_time")).alias("t")).collect()[0]["t"]
     if as_of_us is None:
-        return spark.createDataFrame([], "batch_id long, window_end timestamp, events long, probability double, prediction int")
-    recent = events.filter(F.unix_micros("origin_time") >= F.lit(as_of_us - settings.window_us))
+        return spark.createDataFrame([], NOWCASTS)
+    recent = events.filter(F.col("origin_time") >= F.timestamp_micros(F.lit(as_of_us - settings.window_us)))
     request = spark.createDataFrame(
         [(batch_id, settings.region_id, None)], "request_id long, region_id long, threshold double"
     ).withColumn("as_of", F.timestamp_micros(F.lit(as_of_us)))
@@ -308,7 +308,10 @@ def latest_nowcast(catalog: DataFrame, bundle: ML.Bundle, batch_id: int) -> Data
 
 
 def nowcast_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Re-score the latest trailing window after every feed batch; the last nowcast."""
+    """Re-score the latest trailing window after every feed batch; the last nowcast.
+
+    No row when the last window has too few events, whatever earlier ones gave.
+    """
     from faultline.plans.model_jobs import trained_bundle
 
     _, path = trained_bundle(spark, root)
@@ -316,18 +319,18 @@ def nowcast_stream(spark: SparkSession, root: str) -> DataFrame:
     base = FD.stream_folder(spark, "nowcasts")
     state = FD.CatalogState(spark, f"{base}/state")
     out = f"{base}/nowcasts"
+    last = -1
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last
+        last = batch_id
         state.merge(batch, batch_id)
         latest = latest_nowcast(FD.current_catalog(state.read()), bundle, batch_id)
         latest.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    FD.run_feed_job(spark, replay_folder(spark, root), on_batch, f"{base}/checkpoint")
-    nowcasts = spark.read.parquet(out)
-    last = nowcasts.agg(F.max("batch_id").alias("b"))
-    return nowcasts.join(last, nowcasts["batch_id"] == last["b"]).select(
-        "window_end", "events", "probability", "prediction"
-    )
+    _follow(spark, root, on_batch, f"{base}/checkpoint")
+    nowcasts = spark.read.schema(NOWCASTS).parquet(out)
+    return nowcasts.filter(F.col("batch_id") == last).select("window_end", "events", "probability", "prediction")
 
 
 class _StopAfter:
@@ -356,7 +359,7 @@ def stream_restart_recovery(spark: SparkSession, root: str, stop_after: int = 2)
     base = FD.stream_folder(spark, "restart")
     log = FD.RawLog(spark, f"{base}/raw")
     state = FD.CatalogState(spark, f"{base}/state")
-    source = replay_folder(spark, root)
+    source, files = replay_folder(spark, root)
 
     def both(batch: DataFrame, batch_id: int) -> None:
         log.append(batch)
@@ -364,11 +367,11 @@ def stream_restart_recovery(spark: SparkSession, root: str, stop_after: int = 2)
 
     first = _StopAfter(both, stop_after)
     try:
-        FD.run_feed_job(spark, source, first, f"{base}/checkpoint")
+        FD.run_feed_job(spark, source, first, f"{base}/checkpoint", files)
     except Exception:
         if not first.stopped:
             raise
-    FD.run_feed_job(spark, source, both, f"{base}/checkpoint")
+    FD.run_feed_job(spark, source, both, f"{base}/checkpoint", files)
     return FD.current_catalog(state.read()).select("event_id", "version", "magnitude")
 
 
@@ -397,20 +400,20 @@ def watermarked_window_counts(
     start_days = _catalog_start_offset_days(spark, root, settings)
     base = FD.stream_folder(spark, "watermarked")
     out = f"{base}/counts"
+    folder, files = replay_folder(spark, root)
+    window = F.window(
+        "origin_time", f"{settings.window_days} days", f"{settings.step_days} days", f"{start_days} days"
+    )
+    # one row per event and window, kept until the window closes: revisions and
+    # redelivered messages count once, and only closed windows turn events away
     events = (
-        FD.read_feed_stream(spark, replay_folder(spark, root))
+        FD.read_feed_stream(spark, folder, files)
         .filter(F.col("origin_time").isNotNull() & in_box(settings) & (F.col("op") == "upsert"))
         .withWatermark("origin_time", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .select("event_id", window.alias("window"))
+        .dropDuplicates(["event_id", "window"])
     )
-    counts = events.groupBy(
-        F.window(
-            "origin_time",
-            f"{settings.window_days} days",
-            f"{settings.step_days} days",
-            f"{start_days} days",
-        )
-    ).agg(F.count(F.lit(1)).alias("events"))
+    counts = events.groupBy("window").agg(F.count(F.lit(1)).alias("events"))
     query = (
         counts.select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events"

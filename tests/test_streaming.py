@@ -55,7 +55,7 @@ def test_merge_is_order_free_and_applies_deletes(spark):
 
 def test_stream_upserts_equal_batch_merge(spark, feed_folder):
     base = FD.stream_folder(spark, "test-upserts")
-    state = FD.CatalogState(spark, f"{base}/state", buckets=3)
+    state = FD.CatalogState(spark, f"{base}/state")
     FD.run_feed_job(spark, feed_folder, state.merge, f"{base}/checkpoint")
     got = sorted(map(tuple, FD.current_catalog(state.read()).collect()))
     want = sorted(map(tuple, FD.merge_feed(spark.createDataFrame(FEED, FEED_SCHEMA)).collect()))
@@ -96,7 +96,7 @@ def test_live_window_features_refresh_partially_and_equal_batch(spark):
     feed = spark.createDataFrame(rows, FEED_SCHEMA)
     folder = FD.write_replay_files(feed, FD.stream_folder(spark, "test-live"), 5)
     base = FD.stream_folder(spark, "test-live-run")
-    state = FD.CatalogState(spark, f"{base}/state", buckets=4)
+    state = FD.CatalogState(spark, f"{base}/state")
     table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch, batch_id):
@@ -132,7 +132,7 @@ def test_live_window_features_start_before_the_first_window_exists(spark):
     folder = f"{base}/feed"
     feed.filter("seq <= 20").coalesce(1).write.parquet(f"{folder}/a")
     feed.filter("seq > 20").coalesce(1).write.parquet(f"{folder}/b")
-    state = FD.CatalogState(spark, f"{base}/state", buckets=2)
+    state = FD.CatalogState(spark, f"{base}/state")
     table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch, batch_id):
@@ -169,7 +169,7 @@ def test_live_cell_features_drop_vanished_cells_and_equal_batch(spark):
     feed = spark.createDataFrame(rows, FEED_SCHEMA)
     folder = FD.write_replay_files(feed, FD.stream_folder(spark, "test-cells"), 5)
     base = FD.stream_folder(spark, "test-cells-run")
-    state = FD.CatalogState(spark, f"{base}/state", buckets=4)
+    state = FD.CatalogState(spark, f"{base}/state")
     table = CellFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch, batch_id):
@@ -217,7 +217,7 @@ def test_live_window_features_follow_a_deleted_last_event_and_a_moved_first_even
     feed.filter("seq <= 100").coalesce(1).write.parquet(f"{folder}/a")
     feed.filter("seq = 200").coalesce(1).write.parquet(f"{folder}/b")
     feed.filter("seq = 201").coalesce(1).write.parquet(f"{folder}/c")
-    state = FD.CatalogState(spark, f"{base}/state", buckets=2)
+    state = FD.CatalogState(spark, f"{base}/state")
     table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
     def on_batch(batch, batch_id):
@@ -239,3 +239,30 @@ def test_stream_window_features_match_reference_sql(spark, small):
 
     ok, msg = same_rows(SJ.stream_window_features(spark, small), STREAM_WINDOW_FEATURES_SQL, small)
     assert ok, msg
+
+
+def test_watermarked_counts_are_the_same_every_time(spark, small):
+    runs = [sorted(map(tuple, SJ.watermarked_window_counts(spark, small).collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and runs[0]
+
+
+def test_a_batch_interrupted_while_writing_loses_no_event(spark, monkeypatch):
+    rows = spark.createDataFrame(FEED, FEED_SCHEMA).orderBy("arrived_at").collect()
+    state = FD.CatalogState(spark, FD.stream_folder(spark, "test-crash") + "/state", compact_every=2)
+    parts = [spark.createDataFrame(rows[i : i + 3], FEED_SCHEMA) for i in (0, 3, 6)]
+    state.merge(parts[0], 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(state, "_compact", lambda upto: (_ for _ in ()).throw(OSError("disk gone")))
+        with pytest.raises(OSError):
+            state.merge(parts[1], 1)
+    for i in (1, 2):
+        state.merge(parts[i], i)
+    want = FD.merge_feed(spark.createDataFrame(FEED, FEED_SCHEMA))
+    assert sorted(map(tuple, FD.current_catalog(state.read()).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_read_error_is_not_an_empty_state(spark, tmp_path):
+    (tmp_path / "state" / "batches" / "batch=0").mkdir(parents=True)
+    (tmp_path / "state" / "batches" / "batch=0" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception, match="part-0"):
+        FD.CatalogState(spark, f"file://{tmp_path}/state").read().collect()
