@@ -140,7 +140,7 @@ def disclosing_terms(found: DataFrame, evidence: int = EVIDENCE, disclosed: floa
         .groupBy("identifier", "id_docs", "term")
         .agg(F.sum("n").alias("both"), (F.pow(F.sum("n"), 2) / F.sum(F.pow("n", F.lit(2)))).alias("groups"))
         .where(F.col("groups") >= evidence)
-        .checkpoint()
+        .persist()
     )
     terms = joint.select("term").distinct()
     few = terms.limit(BROADCAST_TERMS + 1).count()
@@ -155,7 +155,7 @@ def disclosing_terms(found: DataFrame, evidence: int = EVIDENCE, disclosed: floa
         .groupBy("term")
         .agg(F.max(told).alias("share"))
         .where(F.col("share") >= disclosed)
-        .checkpoint()
+        .persist()
     )
 
 
