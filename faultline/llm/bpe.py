@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faultline.llm.words import as_array, slices
+from faultline.llm.words import SLICE_BYTES, as_array, slices
 
 ENCODED = "doc_id long, n_tokens long, ids binary, decoded string"
-#: Distinct words whose encodings a worker keeps between batches.
-CACHED_WORDS = 400_000
+#: Distinct words whose encodings are kept between the batches of a task.
+CACHED_WORDS = 300_000
 NEVER = 1 << 60
 #: Finds a character outside Latin letters, general punctuation and currency signs.
 OTHER_SCRIPTS = regex.compile(r"[^\x00-\u024F\u2000-\u206F\u20A0-\u20BF]").search
@@ -62,7 +62,7 @@ class TrieEncoder:
         self.made = {}
         for pair in merges:
             self.made.setdefault("".join(pair), pair)
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.edge = lru_cache(None)(self._edge)
         self.ids: dict[str, bytes] = {}
         self.texts: dict[str, str] = {}
@@ -132,6 +132,11 @@ class TrieEncoder:
             before = word
         return found
 
+    def forget(self) -> None:
+        """Free the words kept so far; a worker lives on for other jobs."""
+        self.ids, self.texts = {}, {}
+        self.fits.cache_clear()
+
     def _learn(self, words: set[str]) -> None:
         """Encode words not seen before, forgetting older ones when there are too many."""
         new = words - self.ids.keys()
@@ -199,8 +204,9 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
+        encoder.forget()  # what an earlier task of this worker left
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES // 2):
                 found = encoder.encode_texts(as_array(part.column("text")).to_pylist())
                 yield pa.record_batch(
                     {
@@ -210,5 +216,6 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                         "decoded": pa.array([text for _, text in found], pa.string()),
                     }
                 )
+        encoder.forget()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)
