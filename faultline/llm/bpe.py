@@ -11,6 +11,7 @@ byte-level BPE model whose words end in a suffix mark.
 
 from __future__ import annotations
 
+import gc
 import json
 from array import array
 from collections.abc import Iterator
@@ -132,11 +133,6 @@ class TrieEncoder:
             before = word
         return found
 
-    def forget(self) -> None:
-        """Free the words kept so far; a worker lives on for other jobs."""
-        self.ids, self.texts = {}, {}
-        self.fits.cache_clear()
-
     def _learn(self, words: set[str]) -> None:
         """Encode words not seen before, forgetting older ones when there are too many."""
         new = words - self.ids.keys()
@@ -188,11 +184,6 @@ class TrieEncoder:
         return results
 
 
-@lru_cache(2)
-def _encoder(source: str) -> TrieEncoder:
-    return TrieEncoder(source)
-
-
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Encode every whole text; ``tokenizer`` is the tokenizer file's JSON text.
 
@@ -203,8 +194,7 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
-        encoder.forget()  # what an earlier task of this worker left
+        encoder = TrieEncoder(tokenizer)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES // 2):
                 found = encoder.encode_texts(as_array(part.column("text")).to_pylist())
@@ -216,6 +206,9 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                         "decoded": pa.array([text for _, text in found], pa.string()),
                     }
                 )
-        encoder.forget()
+        # the worker lives on for other jobs, so give its memory back
+        del encoder
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)
