@@ -21,8 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.words import SLICE_BYTES, Words, as_array, split_words, windows
+from faultline.llm.words import Words, as_array, split_words, windows
 
+#: Bytes of text that are worked on together, and whose hashes travel together.
+BLOCK_BYTES = 8 << 20
 HASHES = "range long, block long, hashes binary, again binary"
 CLEANED = (
     "doc_id long, n_words long, n_removed long, text string, removed array<struct<start: int, end: int>>"
@@ -127,7 +129,7 @@ def remove_repeated_windows(
     doc_id: str | Column = "doc_id",
     text: str | Column = "text",
     width: int = 35,
-    block_bytes: int = SLICE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove every word covered by a window that also starts somewhere else.
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are worked on in slices of about this many bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
