@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faultline.llm.words import SLICE_BYTES, as_array, slices
+from faultline.llm.words import SLICE_BYTES, as_array, release_memory, slices
 
 ENCODED = "doc_id long, n_tokens long, ids binary, decoded string"
 #: Distinct words whose encodings are kept between the batches of a task.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 NEVER = 1 << 60
 #: Finds a character outside Latin letters, general punctuation and currency signs.
 OTHER_SCRIPTS = regex.compile(r"[^\x00-\u024F\u2000-\u206F\u20A0-\u20BF]").search
@@ -209,6 +209,6 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
         # the worker lives on for other jobs, so give its memory back
         del encoder
         gc.collect()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)

@@ -7,6 +7,7 @@ computed once per distinct word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -63,6 +64,15 @@ def slices(table, column: str, limit: int = SLICE_BYTES) -> Iterator:
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield table.slice(start, stop - start)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system: Python workers live on between jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def split_words(texts: pa.Array) -> Words:
