@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faultline import tables
 from faultline.config import load_regions
-from faultline.functions.columns import parse_number
+from faultline.functions.columns import parse_number, trimmed_type
 from faultline.plans.common import write_table
 from faultline.session import new_version, publish, published, table_path
 from faultline.sources import catalog as cat
@@ -121,6 +121,38 @@ def load_or_ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
     return load_or_ingest(spark, root)
 
 
+def import_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Take over a headed text catalog: every row, with readable numbers.
+
+    The rows are stored as a table folder of their own (numbers as text, as in
+    any stored catalog), so training jobs can be pointed at it; its path is
+    published as ``imported_catalog``.
+    """
+    folder = new_version(spark, "imported_catalog")
+    cat.read_catalog_text(spark, path).write.parquet(f"{folder}/quake_catalog.parquet")
+    publish(spark, "imported_catalog", folder)
+    return cat.clean_catalog(tables.quake_catalog(spark, folder)).select(
+        "origin_time", "latitude", "longitude", "depth_km", "magnitude", "magnitude_type"
+    )
+
+
+def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The stored catalog with the time ranges of new service responses replaced.
+
+    The result is a new version, published once it is complete: a refresh that
+    fails leaves the previous catalog as it was.
+    """
+    responses = tables.service_events(spark, root)
+    fresh = service.ingest(responses).withColumn("place", F.lit(None).cast("string"))
+    fresh = fresh.withColumn("magnitude_type", trimmed_type("magnitude_type"))
+    stored = cat.clean_catalog(tables.quake_catalog(spark, root)).select(*fresh.columns)
+    name = "refreshed_catalog-" + hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    path = new_version(spark, name)
+    cat.write_catalog_parquet(cat.replace_covered(stored, fresh, responses), path)
+    publish(spark, name, path)
+    return cat.read_catalog_parquet(spark, path)
+
+
 def export_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
     """Sorted, de-duplicated catalog with a fresh row index, as text and Parquet."""
     exported = cat.sorted_export(tables.quake_catalog(spark, root))

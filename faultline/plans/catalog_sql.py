@@ -94,3 +94,15 @@ SELECT (row_number() OVER (ORDER BY origin_time ASC NULLS LAST, event_id ASC NUL
                                     place ASC NULLS LAST) - 1)::BIGINT AS row_index,
        origin_time, latitude, longitude, depth_km, magnitude, magnitude_type, event_id
 FROM cleaned"""
+
+REFRESH_CATALOG_SQL = f"""WITH {FLATTENED_CTE.strip()}, {INGESTED_CTE.strip()}
+SELECT event_id, origin_time, latitude, longitude,
+       {number_sql('depth_km')} AS depth_km, {number_sql('magnitude')} AS magnitude,
+       NULLIF(trim(magnitude_type), '') AS magnitude_type, place
+FROM quake_catalog q
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT chunk_start, chunk_end FROM service_events) r
+                  WHERE q.origin_time >= r.chunk_start AND q.origin_time < r.chunk_end)
+UNION
+SELECT event_id, origin_time, latitude, longitude, depth_km, magnitude,
+       NULLIF(trim(magnitude_type), '') AS magnitude_type, CAST(NULL AS VARCHAR) AS place
+FROM ingested"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline.config import DEFAULT_REGION, RegionSettings
+from faultline.config import DAY_US, DEFAULT_REGION, RegionSettings
 from faultline.functions.columns import floor_div, parse_number, trimmed_type, us
 from faultline.tables import CATALOG_SCHEMA
 
@@ -49,6 +49,9 @@ def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
             value = F.lit(None)
         elif field.name in ("latitude", "longitude"):
             value = parse_number(field.name)
+        elif field.name == "origin_time":
+            time = F.trim(field.name)
+            value = F.when(time.rlike(r"[T ][0-9:.]+$"), F.concat(time, F.lit("Z"))).otherwise(time)
         else:
             value = F.col(field.name)
         return value.try_cast(field.dataType).alias(field.name)
@@ -241,6 +244,23 @@ def sorted_export(raw: DataFrame) -> DataFrame:
     )
 
 
+def replace_covered(stored: DataFrame, fresh: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``stored`` with its rows inside the given time ranges replaced by ``fresh``.
+
+    ``ranges`` holds ``chunk_start`` (inclusive) and ``chunk_end`` (exclusive).
+    Stored rows outside every range, or without a time, stay; so do all fresh
+    rows.  Equal rows appear once.  Each range is listed under the days it
+    touches, so a row is compared only with the ranges of its own day.
+    """
+    day = lambda t: floor_div(us(t), F.lit(DAY_US))
+    covered = ranges.select("chunk_start", "chunk_end").distinct().withColumn(
+        "_day", F.explode(F.sequence(day("chunk_start"), day("chunk_end")))
+    )
+    inside = (day("origin_time") == F.col("_day")) & (F.col("origin_time") >= F.col("chunk_start"))
+    kept = stored.join(covered, inside & (F.col("origin_time") < F.col("chunk_end")), "left_anti")
+    return kept.unionByName(fresh).distinct()
+
+
 def write_catalog_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headed text files, range-partitioned by time so files are ordered."""
     (

@@ -44,6 +44,7 @@ CASES = [
     (catalog_jobs.drop_chunk_copies, catalog_sql.DROP_CHUNK_COPIES_SQL),
     (catalog_jobs.ingest_service_events, catalog_sql.INGEST_SERVICE_EVENTS_SQL),
     (catalog_jobs.load_or_ingest_catalog, catalog_sql.LOAD_OR_INGEST_CATALOG_SQL),
+    (catalog_jobs.refresh_catalog, catalog_sql.REFRESH_CATALOG_SQL),
     (catalog_jobs.catalog_quality_audit, catalog_sql.CATALOG_QUALITY_AUDIT_SQL),
     (catalog_jobs.quarantine_bad_rows, catalog_sql.QUARANTINE_BAD_ROWS_SQL),
     (catalog_jobs.export_catalog_csv, catalog_sql.EXPORT_CATALOG_CSV_SQL),

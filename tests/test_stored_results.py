@@ -9,7 +9,7 @@ import pytest
 
 from faultline.operators import models as ML
 from faultline.plans import catalog_jobs, model_jobs, serving_jobs, window_jobs
-from faultline.session import STORE_CONF
+from faultline.session import STORE_CONF, published
 from faultline.sources.catalog import clean_catalog, read_catalog_text
 
 
@@ -58,6 +58,23 @@ def test_text_catalog_with_six_columns(spark, tmp_path):
     assert (row["latitude"], row["depth_km"], row["magnitude"], row["event_id"]) == (34.5, 7.1, 2.5, None)
 
 
+def test_an_imported_catalog_keeps_every_row_and_can_be_trained_on(spark, store, tmp_path):
+    (tmp_path / "catalog.csv").write_text(
+        "note,magnitude,origin_time,latitude,longitude,depth_km,magnitude_type\n"
+        'x,"2,5",2005-01-01T00:00:12,34.5,-118.25,7.1,\n'
+        "x,2.5,2005-01-01 00:00:12,34.5,-118.25,abc,ML\n"
+        "x,2.5,,34.5,-118.25,,ML\n"
+    )
+    rows = catalog_jobs.import_catalog(spark, f"file://{tmp_path}/catalog.csv").collect()
+    time = dt.datetime(2005, 1, 1, 0, 0, 12)
+    assert {tuple(r) for r in rows} == {
+        (time, 34.5, -118.25, 7.1, None, None),
+        (time, 34.5, -118.25, None, 2.5, "ML"),
+        (None, 34.5, -118.25, None, 2.5, "ML"),
+    }
+    assert window_jobs.catalog_bounds(spark, published(spark, "imported_catalog")).first()["events"] == 2
+
+
 def test_bounds_of_a_region_without_events(spark, small, tmp_path):
     spark.read.parquet(f"{small}/quake_catalog.parquet").limit(0).write.parquet(f"file://{tmp_path}/quake_catalog.parquet")
     assert [tuple(r) for r in window_jobs.catalog_bounds(spark, f"file://{tmp_path}").collect()] == [(0, None, None)]
