@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.config import RegionSettings
 from faultline.operators import metrics as M
 from faultline.operators import models as ML
 from faultline.operators import sampling as S
@@ -198,6 +199,32 @@ def trained_bundle(spark: SparkSession, root: str) -> tuple[ML.Bundle, str]:
     return ML.load_bundle(spark, path), path
 
 
+def region_bundle(spark: SparkSession, root: str, settings: RegionSettings) -> ML.Bundle | None:
+    """The stored bundle of one region, trained with its own settings if there is none yet.
+
+    None for a region whose training windows do not hold both classes.
+    """
+    digest = hashlib.sha256(settings.to_json().encode()).hexdigest()[:16]
+    name = f"region_bundle-{settings.region_id}-{digest}-{_inputs(spark, root)}"
+    path = published(spark, name)
+    if path is None:
+        t = training_tables(spark, root, settings)
+        design = write_table(design_frame(t), "region_design")
+        if len(S.class_counts(design)) < 2:
+            return None
+        split = write_table(S.stratified_split(design, "window_end", TEST_SHARE, SEED), "region_split")
+        train = split.filter(F.col("split") == "train")
+        if len(S.class_counts(train)) < 2:
+            return None
+        resampled = write_table(S.smote(train, "window_end", SEED), "region_resampled_train")
+        model = ML.boosted(SEED).fit(ML.as_vectors(resampled))
+        threshold = _best_threshold(_test_scores(model, split.filter(F.col("split") == "test")))
+        path = new_version(spark, name)
+        ML.save_bundle(spark, ML.Bundle(model, t.vocabulary, settings, threshold), path)
+        publish(spark, name, path)
+    return ML.load_bundle(spark, path)
+
+
 def _saved_test_scores(spark: SparkSession, root: str) -> DataFrame:
     bundle, _ = trained_bundle(spark, root)
     return _test_scores(bundle.model, prepare(spark, root).test)

@@ -27,7 +27,7 @@ from faultline.sources.catalog import region_events
 
 
 def _request_features(spark: SparkSession, root: str, settings: RegionSettings = DEFAULT_REGION):
-    requests = SV.latest_requests(tables.nowcast_requests(spark, root), settings.region_id)
+    requests = SV.first_requests(tables.nowcast_requests(spark, root), [settings.region_id])
     events = region_events(tables.quake_catalog(spark, root), [settings])
     return SV.trailing_features(requests, events, settings)
 
