@@ -189,6 +189,14 @@ def train_nowcast_model(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
+def stored_bundle(spark: SparkSession, root: str) -> ML.Bundle:
+    """The bundle last trained on this input; an error if none is stored."""
+    path = published(spark, _bundle_name(spark, root))
+    if path is None:
+        raise RuntimeError("no stored model bundle for this catalog: run train_nowcast_model first")
+    return ML.load_bundle(spark, path)
+
+
 def trained_bundle(spark: SparkSession, root: str) -> tuple[ML.Bundle, str]:
     """The bundle last trained on this input, by any application that shares the
     store folder; trained now if there is none."""

@@ -21,9 +21,10 @@ from faultline.operators import serving as SV
 from faultline.operators import vocabulary as V
 from faultline.plans.common import write_table
 from faultline.plans.feature_jobs import training_tables
-from faultline.plans.model_jobs import trained_bundle
-from faultline.session import table_path
-from faultline.sources.catalog import region_events
+from faultline.plans.model_jobs import stored_bundle, trained_bundle
+from faultline.session import store_path, table_path
+from faultline.sources import service
+from faultline.sources.catalog import in_box, region_events
 
 
 def _request_features(spark: SparkSession, root: str, settings: RegionSettings = DEFAULT_REGION):
@@ -90,6 +91,41 @@ def nowcast_batch(spark: SparkSession, root: str, bundle_path: str | None = None
     return write_table(score_requests(spark, root, bundle), "nowcasts")
 
 
+def daily_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    """Nowcast of the latest 90 days of service responses with the stored bundle.
+
+    Nothing is trained, and a missing bundle is an error.  The row (none with fewer
+    than 3 events) is added to the ``nowcast_log`` that later runs extend.
+    """
+    bundle = stored_bundle(spark, root)
+    settings = bundle.settings
+    responses = tables.service_events(spark, root)
+    now_us = responses.agg(F.max(us("chunk_end"))).first()[0]
+    request = spark.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(settings.region_id).cast("long").alias("region_id"),
+        F.timestamp_micros(F.lit(now_us).cast("long")).alias("as_of"),
+        F.lit(bundle.threshold).alias("threshold"),
+    )
+    recent = us("origin_time").between(F.lit(now_us) - settings.window_us, F.lit(now_us))
+    usable = recent & in_box(settings) & (F.col("magnitude") >= settings.m_min)
+    events = service.ingest(responses).filter(usable)
+    events = write_table(events.withColumn("region_id", F.lit(settings.region_id).cast("long")), "recent_events")
+    regional, cells = SV.trailing_features(request, events, settings)
+    rows = SV.long_request_features(regional, cells, settings)
+    aligned = V.align_to_vocabulary(rows, ["request_id"], bundle.vocabulary.names)
+    nowcast = ML.score(bundle.model, regional.join(aligned, "request_id")).select(
+        "window_start",
+        "window_end",
+        F.col("seismicity_rate_region").alias("events"),
+        "probability",
+        (F.col("probability") >= F.col("threshold")).cast("int").alias("prediction"),
+    )
+    nowcast = write_table(nowcast, "daily_nowcast")
+    nowcast.write.mode("append").parquet(store_path(spark, "nowcast_log"))
+    return nowcast
+
+
 def _utc_date_text(c: str) -> F.Column:
     day = F.date_from_unix_date(floor_div(us(c), F.lit(DAY_US)).cast("int"))
     return F.date_format(day, "yyyy-MM-dd")

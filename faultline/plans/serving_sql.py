@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from faultline.plans.catalog_sql import FLATTENED_CTE, INGESTED_CTE
 from faultline.plans.window_sql import REGION_CATALOG_CTE
 
 DAY = 86_400_000_000
@@ -30,3 +31,11 @@ SELECT p.request_id, any_value(p.as_of) AS as_of, count(*)::BIGINT AS events,
 FROM pairs p
 GROUP BY p.request_id
 HAVING count(*) >= 3"""
+
+RECENT_EVENT_COUNT_SQL = f"""WITH {FLATTENED_CTE.strip()}, {INGESTED_CTE.strip()},
+latest AS (SELECT max(chunk_end) AS as_of FROM service_events)
+SELECT as_of - to_days(90) AS window_start, as_of AS window_end, count(*)::BIGINT AS events
+FROM ingested, latest
+WHERE origin_time BETWEEN as_of - to_days(90) AND as_of AND magnitude >= 2.0
+  AND latitude BETWEEN 32 AND 42 AND longitude BETWEEN -125 AND -114
+GROUP BY as_of HAVING count(*) >= 3"""

@@ -77,23 +77,24 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None
         return None
 
 
-def _versions(spark: SparkSession, name: str) -> str:
+def store_path(spark: SparkSession, name: str) -> str:
+    """Where a result of this name is kept for later applications."""
     base = spark.conf.get(STORE_CONF, None) or tables_dir(spark)
     return f"{base.rstrip('/')}/{name}"
 
 
 def new_version(spark: SparkSession, name: str) -> str:
     """A path for the next version of a stored result; earlier versions stay readable."""
-    return f"{_versions(spark, name)}/{uuid.uuid4().hex}"
+    return f"{store_path(spark, name)}/{uuid.uuid4().hex}"
 
 
 def publish(spark: SparkSession, name: str, path: str) -> None:
     """Make a completely written version the current one."""
     row = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
-    row.coalesce(1).write.mode("append").parquet(f"{_versions(spark, name)}/published")
+    row.coalesce(1).write.mode("append").parquet(f"{store_path(spark, name)}/published")
 
 
 def published(spark: SparkSession, name: str) -> str | None:
     """Path of the current version, if there is one."""
-    rows = read_if_present(spark, f"{_versions(spark, name)}/published")
+    rows = read_if_present(spark, f"{store_path(spark, name)}/published")
     return rows.agg(F.max_by("path", "published_at")).first()[0] if rows is not None else None

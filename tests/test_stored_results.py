@@ -7,9 +7,11 @@ import shutil
 
 import pytest
 
+from compare import same_rows
 from faultline.operators import models as ML
 from faultline.plans import catalog_jobs, model_jobs, serving_jobs, window_jobs
-from faultline.session import STORE_CONF, published
+from faultline.plans.serving_sql import RECENT_EVENT_COUNT_SQL
+from faultline.session import STORE_CONF, published, store_path
 from faultline.sources.catalog import clean_catalog, read_catalog_text
 
 
@@ -37,6 +39,16 @@ def test_requests_are_scored_with_a_stored_bundle(spark, small, store, monkeypat
     monkeypatch.setattr(model_jobs, "_BOOSTED", {})
     monkeypatch.setattr(model_jobs, "train_nowcast_model", None)
     assert {tuple(r) for r in serving_jobs.nowcast_batch(spark, small).collect()} == trained and trained
+    daily = serving_jobs.daily_nowcast(spark, small)
+    ok, msg = same_rows(daily.drop("probability", "prediction"), RECENT_EVENT_COUNT_SQL, small)
+    assert ok and daily.count() == 1, msg
+    serving_jobs.daily_nowcast(spark, small)
+    assert spark.read.parquet(store_path(spark, "nowcast_log")).collect() == daily.collect() * 2
+
+
+def test_a_daily_nowcast_without_a_stored_bundle_is_an_error(spark, small, store):
+    with pytest.raises(RuntimeError, match="no stored model bundle"):
+        serving_jobs.daily_nowcast(spark, small)
 
 
 def test_the_refitted_model_has_the_winning_parameters(spark, small, monkeypatch):
