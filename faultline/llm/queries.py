@@ -54,7 +54,7 @@ def encode_texts(spark: SparkSession, sf_dir: str, tokenizers: str | None = None
 
 
 def delete_repeated_line_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents without the runs of three or more lines that an earlier document has."""
+    """Documents without the runs of three lines or 50 words that an earlier document has."""
     return delete_repeated_lines(_documents(spark, sf_dir))
 
 

@@ -159,16 +159,25 @@ def test_repeated_lines(documents, texts):
     for i in sorted(texts):
         lines = texts[i].split("\n")
         gone = [False] * len(lines)
-        for k in range(len(lines) - 2):
-            run = tuple(lines[k : k + 3])
+        for k, length in itertools.product(range(len(lines)), (1, 2, 3)):
+            run = tuple(lines[k : k + length])
+            if len(run) < length or length < 3 and sum(len(words(line)) for line in run) < 50:
+                continue
             if run in seen:
-                gone[k : k + 3] = [True] * 3
+                gone[k : k + length] = [True] * length
             seen.add(run)
         if not all(gone):
             expected[i] = "\n".join(line for line, g in zip(lines, gone) if not g)
     assert {r["doc_id"]: r["text"] or "" for r in delete_repeated_lines(documents).collect()} == expected
 
 
+def test_long_passages_on_few_lines_are_repeats(spark):
+    long, half = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("a", 50), ("b", 25)))
+    rows = [(1, f"{long}\none\n{half}\n{half}."), (2, f"two\n{long}\nthree"), (3, f"{half}\n{half}.\nfour"), (4, f"{half}\nfive")]
+    found = delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "two\nthree", 3: "four", 4: rows[3][1]}
+
+
 def test_copied_items_are_found_with_edits(spark):
     rng = random.Random(6)
     vocabulary = [f"word{i}" for i in range(3000)]
