@@ -35,6 +35,9 @@ GENERAL = {"email": "<email>", "ip": "<ip>", "card": "<card>", "phone": "<phone>
 CONTEXT = 80
 #: Least independent documents that must show a word with an identifier.
 EVIDENCE = 5
+#: Words per shingle by which copies of a document are told, and what orders the
+#: shingles' hashes anew: each value puts another quarter of them first.
+SHINGLE, ORDERS = 5, (0, 1 << 62, -(1 << 62), -(1 << 63))
 #: Share of an identifier's information above which a word discloses it.
 DISCLOSED = 0.8
 #: Most disclosing words that are sent to every task; more are joined by a shuffle.
@@ -104,17 +107,33 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}+"), F.lit(0)))
 
 
+def _origins(text: Column) -> Column:
+    """The smallest hash of a text's shingles in each order; near copies share most of them."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(SHINGLE))))
+
+    def smallest(hashed: Column) -> Column:
+        return F.array(*(F.array_min(F.transform(hashed, lambda h, o=order: h.bitwiseXOR(F.lit(o)))) for order in ORDERS))
+
+    # arrays of one element, so that words and hashes are made once per text
+    words = F.array(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}+"), F.lit(0)))
+    return F.transform(F.transform(words, hashes), smallest)[0]
+
+
 def disclosing_terms(found: DataFrame, evidence: int = EVIDENCE, disclosed: float = DISCLOSED) -> DataFrame:
     """Words that disclose an identifier: ``term`` and its largest ``share`` of information.
 
     ``found`` comes from ``find_identifiers``.  Copies and near copies of one
     document are one piece of evidence: documents are told apart by the smallest
-    hash of their words, and a word needs ``evidence`` evenly spread groups.
+    hashes of their shingles, and a word needs ``evidence`` evenly spread groups by
+    each of them.
     """
     identifiers = F.concat(*(F.col(k) for k in PATTERNS))
-    near = found.where(F.size(identifiers) > 0).select(
+    near = found.where(F.size(identifiers) > 0).withColumn("origins", _origins(F.col("text"))).select(
         "doc_id",
-        F.array_min(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))).alias("origin"),
+        "origins",
         F.explode(
             F.transform(
                 identifiers,
@@ -129,16 +148,19 @@ def disclosing_terms(found: DataFrame, evidence: int = EVIDENCE, disclosed: floa
             )
         ).alias("mention"),
     )
-    mentions = near.select("doc_id", "origin", "mention.*")
+    mentions = near.select("doc_id", "origins", "mention.*")
     with_id = mentions.groupBy("identifier").agg(F.count_distinct("doc_id").alias("id_docs"))
     joint = (
         mentions.join(with_id.where(F.col("id_docs") >= evidence), "identifier")
-        .select("doc_id", "origin", "identifier", "id_docs", F.explode(_words(F.col("context"))).alias("term"))
+        .select("doc_id", "origins", "identifier", "id_docs", F.explode(_words(F.col("context"))).alias("term"))
         .distinct()
-        .groupBy("identifier", "id_docs", "term", "origin")
+        .select("identifier", "id_docs", "term", F.posexplode("origins").alias("order", "origin"))
+        .groupBy("identifier", "id_docs", "term", "order", "origin")
         .agg(F.count("*").alias("n"))
-        .groupBy("identifier", "id_docs", "term")
+        .groupBy("identifier", "id_docs", "term", "order")
         .agg(F.sum("n").alias("both"), (F.pow(F.sum("n"), 2) / F.sum(F.pow("n", F.lit(2)))).alias("groups"))
+        .groupBy("identifier", "id_docs", "term")
+        .agg(F.max("both").alias("both"), F.min("groups").alias("groups"))
         .where(F.col("groups") >= evidence)
         .persist()
     )

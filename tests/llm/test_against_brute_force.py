@@ -258,3 +258,19 @@ def test_words_that_disclose_an_identifier_are_marked(spark):
     marked = mark_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {s["value"] for r in marked for s in r["term"]} == {"Zebulon"}
     assert all(not r["term"] for r in marked if r["doc_id"] < 300)
+
+
+def test_common_words_do_not_hide_evidence(spark):
+    # made-up people and addresses
+    rng = random.Random(10)
+    common = ["".join(rng.choices("abdeiklmnorst", k=4)) for _ in range(30)]
+
+    def text() -> str:
+        return " ".join(rng.sample(common, 30))
+
+    rows = [(i, text()) for i in range(300)]
+    rows += [(300 + i, f"{text()} Zebulon zeb@example.com {text()}") for i in range(12)]
+    copied = text()
+    rows += [(400 + i, f"{copied} Wilhelmina wil@example.com {copied} {i}") for i in range(12)]
+    marked = mark_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {s["value"] for r in marked for s in r["term"]} == {"Zebulon"}
