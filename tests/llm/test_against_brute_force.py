@@ -154,6 +154,22 @@ def test_near_duplicates(spark, texts):
     }
 
 
+def test_large_groups_joined_by_one_pair(spark):
+    def text(family: int, changed: int, own: int) -> str:
+        """A family's text with its first words changed, and a last word that no other text has."""
+        return " ".join([f"v{family}-{k}" for k in range(changed)] + [f"w{family}-{k}" for k in range(changed, 399)] + [f"x{own}"])
+
+    # 45 changed words leave 0.78 of the shingles in common, 90 leave 0.6
+    rows, joined = [], range(1, 100)
+    for family in range(100):
+        first = 1000 * family
+        changed = [45] * (family in joined) + [0] * 45 + [135] * 45 + [90] * (family in joined)
+        rows += [(first + i, text(family, n, first + i)) for i, n in enumerate(changed)]
+    found = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {r["component_id"] for r in found}
+    assert groups == {1000 * f for f in range(100)} | {45}
+
+
 def test_repeated_lines(documents, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
