@@ -18,7 +18,7 @@ from faultline.llm.components import connected_components
 from faultline.llm.contamination import find_copied_items
 from faultline.llm.disclosure import find_identifiers, mark_private
 from faultline.llm.line_runs import delete_repeated_lines
-from faultline.llm.near_duplicates import group_near_duplicates
+from faultline.llm.near_duplicates import CELL, _cells, group_near_duplicates
 from faultline.llm.page_text import LAYOUTS, Page, train
 from faultline.llm.quality import COUNTS, FEATURES, score_quality
 from faultline.llm.repeated_windows import remove_repeated_windows
@@ -170,6 +170,16 @@ def test_large_groups_joined_by_one_pair(spark):
     assert groups == {1000 * f for f in range(100)} | {45}
 
 
+def test_long_documents_are_compared_in_small_cells(spark):
+    rows = [(1, i, i, CELL // 5) for i in range(60)]
+    cells = _cells(spark.createDataFrame(rows, "value long, doc_id long, root long, n_shingles long")).collect()
+    held = {}
+    for row in cells:
+        held.setdefault(row["cell"], set()).add(row["doc_id"])
+    assert max(map(len, held.values())) <= 30
+    assert {p for docs in held.values() for p in itertools.combinations(sorted(docs), 2)} == set(itertools.combinations(range(60), 2))
+
+
 def test_repeated_lines(documents, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
