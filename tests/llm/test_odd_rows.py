@@ -85,7 +85,7 @@ def test_filters_keep_all_columns(spark, documents, items):
     for result in results.values():
         assert result.columns == documents.columns
     ids = {k: sorted(r["doc_id"] or 0 for r in v.select("doc_id").collect()) for k, v in results.items()}
-    assert ids["lines"] == [0, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9]
+    assert ids["lines"] == [0, 1, 1, 3, 4, 5, 6, 7, 8, 9]  # 2 is a copy of 1, on one long line
     assert ids["groups"] == [0, 1, 1, 3, 4, 5, 6, 7, 9]
     assert ids["items"] == [0, 3, 4, 5, 6, 7, 8, 9]
     assert ids["quality"] == [9]
