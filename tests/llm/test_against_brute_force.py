@@ -18,7 +18,7 @@ from faultline.llm.components import connected_components
 from faultline.llm.contamination import find_copied_items
 from faultline.llm.disclosure import find_identifiers, mark_private
 from faultline.llm.line_runs import delete_repeated_lines
-from faultline.llm.near_duplicates import CELL, _cells, group_near_duplicates
+from faultline.llm.near_duplicates import CELL, _cells, _rare_values, group_near_duplicates
 from faultline.llm.page_text import LAYOUTS, Page, train
 from faultline.llm.quality import COUNTS, FEATURES, score_quality
 from faultline.llm.repeated_windows import remove_repeated_windows
@@ -180,6 +180,15 @@ def test_long_documents_are_compared_in_small_cells(spark):
     assert {p for docs in held.values() for p in itertools.combinations(sorted(docs), 2)} == set(itertools.combinations(range(60), 2))
 
 
+def test_documents_sharing_only_a_passage_are_not_compared(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, i, f"{passage} " + " ".join(f"w{i}x{j}" for j in range(40))) for i in range(300)]
+    near = " ".join(f"n{j}" for j in range(100))
+    rows += [(1000 + i, 1000 + i, f"{near} e{i}") for i in range(50)]
+    entries = _rare_values(spark.createDataFrame(rows, "doc_id long, root long, text string"))
+    assert {r["doc_id"] for r in entries.collect()} == set(range(1000, 1050))
+
+
 def test_repeated_lines(documents, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
