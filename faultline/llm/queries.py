@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ from faultline.llm.contamination import find_copied_items
 from faultline.llm.disclosure import mark_private, span_list
 from faultline.llm.line_runs import delete_repeated_lines
 from faultline.llm.near_duplicates import group_near_duplicates
+from faultline.llm.packing import pack_documents
 from faultline.llm.page_text import extract_main_text, fit_page_model
 from faultline.llm.quality import fit_quality_model, score_quality
 from faultline.llm.repeated_windows import remove_repeated_windows
 from faultline.llm.resharding import reshard
+from faultline.session import table_path
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,3 +100,15 @@ def extract_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each group to keep."""
     return group_near_duplicates(_documents(spark, sf_dir))
+
+
+def pack_sequences(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences of 4096 tokens; digest the ids of each piece.
+
+    ``tokenizers`` is the folder of tokenizer files, ``TOKENIZER_DIR`` by default.
+    """
+    source = (Path(tokenizers or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text("utf-8")
+    path = table_path(spark, f"token-ids-{uuid.uuid4().hex[:12]}")
+    return pack_documents(_documents(spark, sf_dir), source, path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
