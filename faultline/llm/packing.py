@@ -14,12 +14,15 @@ from __future__ import annotations
 
 import gc
 import heapq
+import json
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +34,11 @@ from faultline.llm.words import SLICE_BYTES, as_array, release_memory, slices, s
 CAPACITY = 4096
 #: Distinct words whose ids are kept between the slices of a task.
 CACHED_WORDS = 500_000
+#: Latin letters and then ASCII signs, if any; such words are encoded many at a time.
+#: The capital I with a dot is left out, as it becomes two characters in lower case.
+LATIN = r"^[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}]+[!-/:-@\[-`{-~]*$"
+SIGNED = r"[!-/:-@\[-`{-~]$"
+JOINED = 1000
 
 ENCODED = "doc_id long, doc_tokens long, ids binary, task long, rest int, nth_rest long, nth_full long"
 PIECES = "doc_id long, doc_tokens long, start long, length long, ids binary, sequence_id long, offset long"
@@ -46,41 +54,74 @@ class Slots(NamedTuple):
     copies: np.ndarray
 
 
-def encode_slice(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, np.ndarray], end_id: int) -> list[np.ndarray]:
-    """Token ids of each text and ``end_id``, encoding each distinct word once.
+class WordIds:
+    """Token ids of distinct words, each encoded once.
 
     Right for tokenizers that never join characters across white space.
     """
-    words = split_words(texts)
-    coded = words.values.dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    new = [word for word in distinct if word not in known]
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, np.uint32)
-    ids = [known[word] for word in distinct]
-    sizes = np.array([len(one) for one in ids], np.int64)
-    begins = np.cumsum(sizes) - sizes
-    flat = np.concatenate([np.zeros(0, np.uint32), *ids])
-    place = coded.indices.to_numpy()
-    counts = sizes[place]
-    before = np.r_[0, np.cumsum(counts)]
-    tokens = flat[np.repeat(begins[place] - before[:-1], counts) + np.arange(before[-1])]
-    cuts = before[words.offsets]
-    return [np.append(tokens[a:b], np.uint32(end_id)) for a, b in zip(cuts, cuts[1:])]
+
+    def __init__(self, source: str):
+        self.tokenizer = Tokenizer.from_str(source)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        spec = json.loads(source)["model"]
+        suffix = spec.get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(spec["vocab"].values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in spec["vocab"].items() if suffix and token.endswith(suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.ids, self.before = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words.  In plain ones, letters and signs each end in one token with the suffix."""
+        latin = pc.match_substring_regex(words, LATIN)
+        pieces = 1 + np.asarray(pc.match_substring_regex(words.filter(latin), SIGNED), dtype=np.int64)
+        plain, others = words.filter(latin).to_pylist(), words.filter(pc.invert(latin)).to_pylist()
+        joined = [" ".join(plain[i : i + JOINED]) for i in range(0, len(plain), JOINED)]
+        ids = np.array(list(chain.from_iterable(self._encode(joined))), np.uint32)
+        ends = np.flatnonzero(self.ends_word[np.minimum(ids, len(self.ends_word) - 1)]) + 1
+        if len(ends) == pieces.sum():
+            ends = ends[np.cumsum(pieces) - 1]
+        else:  # another kind of tokenizer
+            ids, ends, plain, others = ids[:0], ends[:0], [], plain + others
+        single = self._encode(others)
+        sizes = np.fromiter(map(len, single), np.int64, len(single))
+        ids = np.concatenate([ids, np.array(list(chain.from_iterable(single)), np.uint32)])
+        ends = np.concatenate([ends, (ends[-1] if len(ends) else 0) + np.cumsum(sizes)])
+        self.place |= zip(plain + others, range(len(self.place), len(self.place) + len(words)))
+        self.before = np.concatenate([self.before, self.before[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        """Token ids of each text, and ``end_id``."""
+        words = split_words(texts)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.place) > CACHED_WORDS:
+            self.forget()
+        new = np.array([word not in self.place for word in distinct], bool)
+        self._learn(coded.dictionary.filter(pa.array(new)))
+        known = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        place = known[coded.indices.to_numpy()]
+        counts = self.before[place + 1] - self.before[place]
+        total = np.r_[0, np.cumsum(counts)]
+        tokens = self.ids[np.repeat(self.before[place] - total[:-1], counts) + np.arange(total[-1])]
+        cuts = total[words.offsets]
+        return [np.append(tokens[a:b], np.uint32(end_id)) for a, b in zip(cuts, cuts[1:])]
 
 
 def _encode(source: str, end_id: int, capacity: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(source)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[str, np.ndarray] = {}
+        encoder = WordIds(source)
         task, seen, full = TaskContext.get().partitionId(), np.zeros(capacity, np.int64), 0
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES // 2):
-                ids = encode_slice(as_array(part.column("text")), tokenizer, known, end_id)
+            for part in slices(batch, "text"):
+                ids = encoder.encode(as_array(part.column("text")), end_id)
                 sizes = np.array([len(one) for one in ids], np.int64)
                 rest, whole = sizes % capacity, sizes // capacity
                 order = np.argsort(rest, kind="stable")
@@ -99,7 +140,7 @@ def _encode(source: str, end_id: int, capacity: int):
                 )
                 seen += np.bincount(rest, minlength=capacity)
                 full += int(whole.sum())
-        del tokenizer, known
+        del encoder
         gc.collect()
         release_memory()
 
