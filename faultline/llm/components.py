@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,29 +16,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of the longest chain.
     """
     a, b = links.columns
-    edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node != root").distinct()
+    edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node != root")
     edges, mark = _settled(edges)
     while True:
         tied, after = _settled(_tie_smaller(_tie_larger(edges)))
         if after == mark:
-            return tied
+            return tied.distinct()
         edges, mark = tied, after
 
 
 def _settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """The edges with their lineage cut, and a fingerprint of their content."""
     edges = edges.checkpoint()
-    return edges, tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
+    mark = F.sum(F.pmod(F.xxhash64("node", "root"), F.lit(1 << 31)))
+    return edges, tuple(edges.agg(F.count("*"), mark).first())
+
+
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Distinct edges with the smallest ``root`` of their ``node``, in one shuffle."""
+    least = F.min("root").over(Window.partitionBy("node"))
+    return edges.repartition("node").distinct().withColumn("least", least)
 
 
 def _tie_larger(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-    smallest = both.groupBy("node").agg(F.min("root").alias("least"))
-    tied = both.join(smallest, "node").where("root > node")
-    return tied.select(F.col("root").alias("node"), F.least("node", "least").alias("root")).distinct()
+    ways = F.array(F.struct("node", "root"), F.struct(F.col("root").alias("node"), F.col("node").alias("root")))
+    both = edges.select(F.inline(ways))
+    return _with_least(both).where("root > node").select(F.col("root").alias("node"), F.least("node", "least").alias("root"))
 
 
 def _tie_smaller(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("node").agg(F.min("root").alias("least"))
-    others = edges.join(smallest, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-    return others.unionByName(smallest.withColumnRenamed("least", "root")).distinct()
+    own = F.col("root") == F.col("least")
+    return _with_least(edges).select(F.when(own, F.col("node")).otherwise(F.col("root")).alias("node"), F.col("least").alias("root"))
