@@ -12,7 +12,7 @@ from faultline import tables
 from faultline.config import load_regions
 from faultline.functions.columns import parse_number, trimmed_type
 from faultline.plans.common import write_table
-from faultline.session import new_version, publish, published, table_path
+from faultline.session import files_digest, new_version, publish, published, table_path
 from faultline.sources import catalog as cat
 from faultline.sources import chunks, service
 
@@ -139,14 +139,17 @@ def import_catalog(spark: SparkSession, path: str) -> DataFrame:
 def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The stored catalog with the time ranges of new service responses replaced.
 
-    The result is a new version, published once it is complete: a refresh that
+    Builds on the last refresh of this catalog, if there is one.  The result is a new version, published once it is complete: a refresh that
     fails leaves the previous catalog as it was.
     """
     responses = tables.service_events(spark, root)
     fresh = service.ingest(responses).withColumn("place", F.lit(None).cast("string"))
     fresh = fresh.withColumn("magnitude_type", trimmed_type("magnitude_type"))
-    stored = cat.clean_catalog(tables.quake_catalog(spark, root)).select(*fresh.columns)
-    name = "refreshed_catalog-" + hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    original = tables.quake_catalog(spark, root)
+    name = f"refreshed_catalog-{files_digest(original)}"
+    last = published(spark, name)
+    stored = cat.read_catalog_parquet(spark, last) if last else cat.clean_catalog(original)
+    stored = stored.select(*fresh.columns)
     path = new_version(spark, name)
     cat.write_catalog_parquet(cat.replace_covered(stored, fresh, responses), path)
     publish(spark, name, path)

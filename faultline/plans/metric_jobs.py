@@ -6,10 +6,15 @@ runs) and evaluate every run separately.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultline import tables
 from faultline.operators import metrics as M
+from faultline.operators.models import Bundle
+from faultline.session import new_version, publish, published
 
 # Alert threshold used by the scoring job when a request gives none.
 DEFAULT_ALERT_THRESHOLD = 0.3593
@@ -70,5 +75,22 @@ def precision_floor_threshold(spark: SparkSession, root: str, floor: float = 0.9
 
 
 def threshold_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: the three alert thresholds and both areas, for the model bundle."""
-    return M.threshold_report(_scored(spark, root))
+    """Per run: the three alert thresholds and both areas.
+
+    The report is stored beside the model bundles, where :func:`with_threshold`
+    finds it.
+    """
+    report = M.threshold_report(_scored(spark, root))
+    path = new_version(spark, "threshold_report")
+    report.write.parquet(path)
+    publish(spark, "threshold_report", path)
+    return spark.read.parquet(path)
+
+
+def with_threshold(spark: SparkSession, bundle: Bundle, run_id: str, choice: str = "best_f1") -> Bundle:
+    """The bundle with an alert threshold of the stored report: ``best_f1``, ``recall_08`` or ``precision_09``."""
+    path = published(spark, "threshold_report")
+    row = spark.read.parquet(path).where(F.col("run_id") == run_id).select(choice).first() if path else None
+    if row is None or row[0] is None:
+        raise RuntimeError(f"no stored {choice} threshold for run {run_id}")
+    return replace(bundle, threshold=row[0])

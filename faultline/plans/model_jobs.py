@@ -15,6 +15,7 @@ jobs from where it was saved, also in later applications when
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from faultline.operators import sampling as S
 from faultline.plans.catalog_jobs import stored_or_ingested
 from faultline.plans.common import write_table
 from faultline.plans.feature_jobs import TrainingTables, design_frame, training_tables
-from faultline.session import new_version, publish, published, table_path
+from faultline.session import files_digest, new_version, publish, published, table_path
 
 SEED = 42
 TEST_SHARE = 0.3
@@ -54,8 +55,7 @@ _BOOSTED: dict[tuple[str, str], tuple] = {}
 
 def _inputs(spark: SparkSession, root: str) -> str:
     """Digest of the catalog's files, so that new data never meets an old result."""
-    files = stored_or_ingested(spark, root).inputFiles()
-    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
+    return files_digest(stored_or_ingested(spark, root))
 
 
 def _key(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -278,21 +278,20 @@ def grid_search_forest(spark: SparkSession, root: str, grid: dict | None = None)
     return _search_report(spark, root, cv)
 
 
-def grid_search_boosted(spark: SparkSession, root: str, preset: str = "fine_cells") -> DataFrame:
-    """Boosted-tree search by 5-fold F1, refit on the oversampled training set."""
-    folds = _with_folds(spark, root)
-    cv = ML.grid_search(ML.boosted(SEED), ML.BOOSTED_GRIDS[preset], folds, n_folds=N_FOLDS)
-    chosen = max(zip(cv.avgMetrics, range(len(cv.avgMetrics))), key=lambda x: (x[0], -x[1]))[1]
-    winner = {param.name: value for param, value in cv.getEstimatorParamMaps()[chosen].items()}
-    refit = ML.boosted(SEED, **winner).fit(ML.as_vectors(_resampled(spark, root)))
-    return _search_report(spark, root, cv, refit)
+def grid_search_boosted(spark: SparkSession, root: str, grid: dict | None = None) -> DataFrame:
+    """Boosted-tree search by 5-fold F1; every fit balances its own training rows first.
+
+    The best combination is fitted again on all training rows, likewise balanced.
+    """
+    search = ML.Oversampled(ML.boosted(SEED), "window_end", SEED)
+    cv = ML.grid_search(search, grid or ML.BOOSTED_GRIDS["fine_cells"], _with_folds(spark, root), n_folds=N_FOLDS)
+    return _search_report(spark, root, cv)
 
 
-def _search_report(spark: SparkSession, root: str, cv, refit=None) -> DataFrame:
+def _search_report(spark: SparkSession, root: str, cv) -> DataFrame:
     """One row per combination: its parameters, mean F1, and for the best, test areas."""
-    model = refit or cv.bestModel
     p = prepare(spark, root)
-    run = _test_scores(model, p.test).select(F.lit("test").alias("run_id"), "label", "probability")
+    run = _test_scores(cv.bestModel, p.test).select(F.lit("test").alias("run_id"), "label", "probability")
     auc = M.auc_scores(run).collect()[0]
     metrics = list(cv.avgMetrics)
     best_i = max(range(len(metrics)), key=lambda i: metrics[i])
@@ -308,28 +307,26 @@ def _search_report(spark: SparkSession, root: str, cv, refit=None) -> DataFrame:
     )
 
 
-def resampled_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+def resampled_cross_validation(spark: SparkSession, root: str, rounds: int | None = None) -> DataFrame:
     """Cross-validation with oversampling inside each training fold only.
 
-    Synthetic rows are made from the training folds of a split and never
-    reach its validation fold.  The folds are fitted concurrently.  One row
-    per fold: sizes and positive-class F1 at the default class rule.
+    The folds are fitted concurrently.  One row per fold: sizes and positive-class
+    F1 at the default class rule.  ``rounds`` of boosting, as many as in training by
+    default.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     folds = _with_folds(spark, root)
+    inner = ML.boosted(SEED, **({"maxIter": rounds} if rounds else {}))
 
     def run_fold(f: int) -> tuple:
         fit_rows = folds.filter(F.col("fold") != f)
         held = folds.filter(F.col("fold") == f)
-        resampled = write_table(S.smote(fit_rows, "window_end", SEED + f), f"cv_resampled_{f}")
-        n_synth = resampled.filter("synthetic").count()
-        model = ML.boosted(SEED).fit(ML.as_vectors(resampled))
-        run = _test_scores(model, held).select(F.lit("v").alias("run_id"), "label", "probability")
+        search = ML.Oversampled(inner, "window_end", SEED + f)
+        balanced = search.balanced(ML.as_vectors(fit_rows)).coalesce(1).checkpoint()
+        run = _test_scores(inner.fit(balanced), held).select(F.lit("v").alias("run_id"), "label", "probability")
         cm = M.confusion(run, 0.5, strict=True).collect()[0]
         tp, fp, fn = cm["tp"], cm["fp"], cm["fn"]
         f1 = 2 * tp / (2 * tp + fp + fn) if (2 * tp + fp + fn) else 0.0
-        return (f, fit_rows.count(), n_synth, held.count(), float(f1))
+        return (f, fit_rows.count(), balanced.filter("synthetic").count(), held.count(), float(f1))
 
     with ThreadPoolExecutor(max_workers=N_FOLDS) as pool:
         rows = list(pool.map(run_fold, range(N_FOLDS)))

@@ -145,9 +145,8 @@ def alert_records(nowcasts: DataFrame, settings: RegionSettings) -> DataFrame:
 
 
 def nowcast_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alert records of the batch nowcasts, appended to the alerts table."""
+    """Alert records of the batch nowcasts, added to the alerts table that later runs extend."""
     settings = region_by_id(tables.seismic_regions(spark, root), DEFAULT_REGION.region_id)
     records = alert_records(nowcast_batch(spark, root), settings)
-    path = table_path(spark, "alerts")
-    records.write.mode("append").parquet(path)
+    records.write.mode("append").parquet(store_path(spark, "alerts"))
     return records

@@ -7,6 +7,7 @@ notebooks) gets a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -77,6 +78,17 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None
         return None
 
 
+def files_digest(df: DataFrame) -> str:
+    """Fingerprint of the files behind a table; new content gives another one."""
+    files = df.inputFiles()
+    if not files:
+        return hashlib.sha256(b"").hexdigest()[:16]
+    listed = df.sparkSession.read.format("binaryFile").load(files)
+    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    row = listed.agg(F.count("*").alias("n"), F.bit_xor(mark).alias("mark")).first()
+    return hashlib.sha256(f"{row['n']} {row['mark']}".encode()).hexdigest()[:16]
+
+
 def store_path(spark: SparkSession, name: str) -> str:
     """Where a result of this name is kept for later applications."""
     base = spark.conf.get(STORE_CONF, None) or tables_dir(spark)

@@ -157,18 +157,29 @@ class WindowFeatureTable:
         self.written |= not self.spark.read.parquet(staged).isEmpty()
 
     def refresh(self, catalog: DataFrame, changed: DataFrame | None, batch_id: int) -> None:
-        """Bring the table up to date after a batch changed ``changed`` events."""
+        """Bring the table up to date after a batch changed ``changed`` events.
+
+        The new time range is remembered only once the rows are written, so a
+        batch that is tried again finds the same windows to be missing.
+        """
         events = region_feed_events(catalog, self.settings)
-        self.extent = self._extent(events, changed)
-        bounds = [] if self.extent is None else [W.RegionBounds(self.settings, *self.extent)]
+        extent = self._extent(events, changed)
+        self.bounds = self._refresh(events, extent, changed, batch_id)
+        self.extent = extent
+
+    def _refresh(
+        self, events: DataFrame, extent: tuple[int, int] | None, changed: DataFrame | None, batch_id: int
+    ) -> tuple[int, int] | None:
+        """Write what changed; returns the first event time and the last window."""
+        bounds = [] if extent is None else [W.RegionBounds(self.settings, *extent)]
         w = Windowed(events, [self.settings], bounds=bounds)
         now = (w.bounds[0].t0_us, w.bounds[0].k_max) if w.bounds else None
-        before, self.bounds = self.bounds, now
+        before = self.bounds
         anchor_moved = now is None or before is None or now[0] != before[0]
         if anchor_moved or changed is None or now[1] < before[1] or before[1] < 0:
             self.full_refreshes += 1
             self._write(self._features(w), batch_id, full=True)
-            return
+            return now
         moved = region_feed_events(changed.filter(F.col("origin_time").isNotNull()), self.settings)
         affected = W.assign_windows(W.attach_bounds(W.with_time_us(moved), w.bounds)).select("window_idx")
         if now[1] > before[1]:
@@ -180,7 +191,7 @@ class WindowFeatureTable:
         ).collect()[0]
         n = span["n"]
         if n == 0:
-            return
+            return now
         self.partial_refreshes += 1
         # Only events inside the affected windows' time span can reach them.
         s = self.settings
@@ -196,6 +207,7 @@ class WindowFeatureTable:
             .join(affected, "window_idx", "left_anti")
         )
         self._write(kept.unionByName(fresh), batch_id, full=False)
+        return now
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pytest
 
 from compare import same_rows
 from faultline.operators import models as ML
-from faultline.plans import catalog_jobs, model_jobs, serving_jobs, window_jobs
+from faultline.plans import catalog_jobs, metric_jobs, model_jobs, serving_jobs, window_jobs
 from faultline.plans.serving_sql import RECENT_EVENT_COUNT_SQL
-from faultline.session import STORE_CONF, published, store_path
+from faultline.session import STORE_CONF, files_digest, published, store_path
 from faultline.sources.catalog import clean_catalog, read_catalog_text
 
 
@@ -51,15 +52,50 @@ def test_a_daily_nowcast_without_a_stored_bundle_is_an_error(spark, small, store
         serving_jobs.daily_nowcast(spark, small)
 
 
-def test_the_refitted_model_has_the_winning_parameters(spark, small, monkeypatch):
-    grid = {"maxIter": [1], "maxDepth": [1, 2]}
-    monkeypatch.setitem(ML.BOOSTED_GRIDS, "tiny", grid)
-    fitted = []
-    monkeypatch.setattr(model_jobs, "_search_report", lambda spark, root, cv, refit: fitted.append((cv, refit)))
-    model_jobs.grid_search_boosted(spark, small, "tiny")
-    cv, refit = fitted[0]
-    best = cv.avgMetrics.index(max(cv.avgMetrics))
-    assert refit.getMaxDepth() == grid["maxDepth"][best] and refit.getNumTrees == 1
+def test_a_replaced_catalog_leads_to_a_new_fingerprint(spark, tmp_path):
+    path = f"file://{tmp_path}/quake_catalog.parquet"
+    spark.range(10).coalesce(1).write.parquet(path)
+    (part,) = (tmp_path / "quake_catalog.parquet").glob("*.parquet")
+    first = files_digest(spark.read.parquet(path))
+    assert files_digest(spark.read.parquet(path)) == first
+    spark.range(20).coalesce(1).write.parquet(f"file://{tmp_path}/other")
+    (other,) = (tmp_path / "other").glob("*.parquet")
+    shutil.copyfile(other, part)
+    (part.parent / f".{part.name}.crc").unlink(missing_ok=True)
+    assert files_digest(spark.read.parquet(path)) != first
+
+
+def test_a_refresh_builds_on_the_last_one(spark, small, store):
+    first = catalog_jobs.refresh_catalog(spark, small)
+    path = published(spark, next(p.name for p in _stored(spark) if p.name.startswith("refreshed_catalog")))
+    second = catalog_jobs.refresh_catalog(spark, small)
+    assert published(spark, _stored(spark)[0].name) != path
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty() and not first.isEmpty()
+
+
+def _stored(spark):
+    return sorted(Path(store_path(spark, "").removeprefix("file://")).iterdir())
+
+
+def test_a_stored_threshold_is_put_into_a_bundle(spark, small, store):
+    report = metric_jobs.threshold_report(spark, small).where("best_f1 is not null").first()
+    bundle = ML.Bundle(None, None, None, 0.5)
+    assert metric_jobs.with_threshold(spark, bundle, report["run_id"]).threshold == report["best_f1"]
+    with pytest.raises(RuntimeError, match="no stored"):
+        metric_jobs.with_threshold(spark, bundle, "unknown run")
+
+
+def test_alerts_are_added_to_those_of_earlier_applications(spark, small, store, monkeypatch):
+    rows = [(7, dt.datetime(2020, 1, 1), dt.datetime(2020, 3, 31, 12), 0.12345, 1), (8, dt.datetime(2020, 1, 1), dt.datetime(2020, 3, 31), 0.5, 0)]
+    scored = spark.createDataFrame(rows, "request_id long, window_start timestamp, window_end timestamp, probability double, prediction int")
+    monkeypatch.setattr(serving_jobs, "nowcast_batch", lambda spark, root: scored)
+    for _ in range(2):
+        serving_jobs.nowcast_alerts(spark, small)
+    stored = sorted(map(tuple, spark.read.parquet(store_path(spark, "alerts")).collect()))
+    assert stored[::2] == stored[1::2] == [
+        (7, "2020-01-01", "2020-03-31", "0.1235", 6.0, 30, "ALERT"),
+        (8, "2020-01-01", "2020-03-31", "0.5000", 6.0, 30, "no alert"),
+    ]
 
 
 def test_text_catalog_with_six_columns(spark, tmp_path):

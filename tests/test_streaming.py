@@ -99,11 +99,26 @@ def test_live_window_features_refresh_partially_and_equal_batch(spark):
     state = FD.CatalogState(spark, f"{base}/state")
     table = WindowFeatureTable(spark, f"{base}/features", DEFAULT_REGION)
 
+    write, failed = table._write, []
+
+    def write_or_fail(rows, batch_id, full):
+        if batch_id == 2 and not failed:
+            failed.append(batch_id)
+            raise OSError("made-up failure of a write")
+        write(rows, batch_id, full)
+
+    table._write = write_or_fail
+
     def on_batch(batch, batch_id):
-        changed = state.merge(batch, batch_id, track_changes=True)
-        table.refresh(FD.current_catalog(state.read()), changed, batch_id)
+        for _ in range(2):  # a failed batch is tried again on the same table
+            changed = state.merge(batch, batch_id, track_changes=True)
+            try:
+                return table.refresh(FD.current_catalog(state.read()), changed, batch_id)
+            except OSError:
+                continue
 
     FD.run_feed_job(spark, folder, on_batch, f"{base}/checkpoint")
+    assert failed == [2]
     assert table.partial_refreshes >= 1
     # Only the first batch scans the catalog for its time extent: later
     # changes all lie strictly inside it or extend it.
