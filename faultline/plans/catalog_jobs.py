@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import tables
-from faultline.config import load_regions
-from faultline.functions.columns import parse_number, trimmed_type
+from faultline.config import DAY_US, DEFAULT_REGION, RegionSettings, load_regions
+from faultline.functions.columns import floor_div, parse_number, timestamp_from_us, trimmed_type, us
+from faultline.operators.coverage import activity_in_boxes, uncovered
 from faultline.plans.common import write_table
 from faultline.session import files_digest, new_version, publish, published, table_path
 from faultline.sources import catalog as cat
 from faultline.sources import chunks, service
+from faultline.sources.catalog import in_box
+from faultline.sources.event_service import Fetch, read_events
+
+#: 1990-01-01, where the monitored catalogs begin.
+FIRST_US = 631_152_000_000_000
 
 
 def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -156,6 +162,49 @@ def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     return cat.read_catalog_parquet(spark, path)
 
 
+def fetch_catalog(
+    spark: SparkSession, fetch: Fetch, start_us: int, end_us: int, settings: RegionSettings = DEFAULT_REGION
+) -> DataFrame:
+    """The region's complete events of a time range from the event service, stored as a new version."""
+    wanted = in_box(settings) & (F.col("magnitude") >= settings.m_min)
+    path = new_version(spark, "fetched_catalog")
+    read_events(spark, fetch, start_us, end_us).where(wanted).write.parquet(path)
+    publish(spark, "fetched_catalog", path)
+    return spark.read.parquet(path)
+
+
+def catalog_gaps(spark: SparkSession, root: str, start_us: int = FIRST_US) -> DataFrame:
+    """Time ranges from 1990 on that no service response covers, with the events stored for them."""
+    ranges = tables.service_events(spark, root).select(us("chunk_start").alias("start_us"), us("chunk_end").alias("end_us")).distinct()
+    end_us = ranges.agg(F.max("end_us")).first()[0]
+    gaps = uncovered(ranges, start_us, max(start_us, end_us or start_us)).checkpoint()
+    day = F.explode(F.sequence(floor_div(F.col("start_us"), F.lit(DAY_US)), floor_div(F.col("end_us") - 1, F.lit(DAY_US))))
+    by_day = gaps.withColumn("day", day)
+    stored = tables.quake_catalog(spark, root).where("origin_time is not null").withColumn("at_us", us("origin_time"))
+    held = stored.withColumn("day", floor_div(F.col("at_us"), F.lit(DAY_US))).join(by_day, "day")
+    held = held.where("at_us >= start_us and at_us < end_us").drop("day", "at_us", "end_us")
+    counts = held.distinct().groupBy("start_us").agg(F.count("*").alias("stored_events"))
+    return gaps.join(counts, "start_us", "left").select(
+        timestamp_from_us("start_us").alias("gap_start"),
+        timestamp_from_us("end_us").alias("gap_end"),
+        ((F.col("end_us") - F.col("start_us")) / F.lit(DAY_US)).alias("days"),
+        F.coalesce("stored_events", F.lit(0)).alias("stored_events"),
+    )
+
+
+def site_activity(spark: SparkSession, root: str, sites: DataFrame, reach: float = 0.25) -> DataFrame:
+    """Events within ``reach`` degrees to each side of every site (``site_id``, ``latitude``, ``longitude``)."""
+    placed = tables.quake_catalog(spark, root).where("origin_time is not null and latitude is not null and longitude is not null")
+    events = cat.clean_events(cat.distinct_events(placed))
+    boxes = sites.select(
+        "site_id",
+        *[(F.col(c) + F.lit(side * reach)).alias(n) for c, n, side in (
+            ("latitude", "lat_min", -1), ("latitude", "lat_max", 1), ("longitude", "lon_min", -1), ("longitude", "lon_max", 1)
+        )],
+    )
+    return activity_in_boxes(events, boxes).select("site_id", "events", "max_magnitude", "last_event")
+
+
 def export_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
     """Sorted, de-duplicated catalog with a fresh row index, as text and Parquet."""
     exported = cat.sorted_export(tables.quake_catalog(spark, root))

@@ -106,3 +106,23 @@ UNION
 SELECT event_id, origin_time, latitude, longitude, depth_km, magnitude,
        NULLIF(trim(magnitude_type), '') AS magnitude_type, CAST(NULL AS VARCHAR) AS place
 FROM ingested"""
+
+CATALOG_GAPS_SQL = """
+WITH wanted AS (
+  SELECT TIMESTAMP '1990-01-01' AS lo, max(chunk_end) AS hi FROM service_events
+),
+covered AS (
+  SELECT DISTINCT greatest(chunk_start, lo) AS a, chunk_end AS b FROM service_events, wanted
+  WHERE chunk_start < chunk_end AND chunk_end > lo
+),
+ends AS (
+  SELECT lo AS t FROM wanted UNION SELECT b FROM covered
+),
+gaps AS (
+  SELECT t AS gap_start, coalesce((SELECT min(a) FROM covered WHERE a > t), (SELECT hi FROM wanted)) AS gap_end
+  FROM ends WHERE t < (SELECT hi FROM wanted) AND NOT EXISTS (SELECT 1 FROM covered WHERE a <= t AND t < b)
+)
+SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 86400000000.0 AS days,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM quake_catalog) q
+        WHERE q.origin_time >= gap_start AND q.origin_time < gap_end)::BIGINT AS stored_events
+FROM gaps"""
