@@ -3,20 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 from collections import Counter
 
 import duckdb
 
-TABLES = [
-    "quake_catalog",
-    "service_events",
-    "event_feed",
-    "seismic_regions",
-    "nowcast_requests",
-    "window_scores",
-]
 
 
 def data_dir(scale: str) -> str:
@@ -26,10 +19,9 @@ def data_dir(scale: str) -> str:
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 

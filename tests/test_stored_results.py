@@ -73,6 +73,13 @@ def test_a_refresh_builds_on_the_last_one(spark, small, store):
     assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty() and not first.isEmpty()
 
 
+def test_cross_validation_reports_each_fold(spark, small):
+    rows = model_jobs.resampled_cross_validation(spark, small, rounds=1).collect()
+    total = model_jobs.prepare(spark, small).train.count()
+    assert [r["fold"] for r in rows] == list(range(5)) and sum(r["validation_rows"] for r in rows) == total
+    assert all(r["fit_rows"] + r["validation_rows"] == total and r["synthetic_rows"] > 0 and 0 <= r["f1"] <= 1 for r in rows)
+
+
 def _stored(spark):
     return sorted(Path(store_path(spark, "").removeprefix("file://")).iterdir())
 
