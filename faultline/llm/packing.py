@@ -15,6 +15,7 @@ from __future__ import annotations
 import gc
 import heapq
 import json
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -117,6 +118,7 @@ class WordIds:
 
 def _encode(source: str, end_id: int, capacity: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = WordIds(source)
         task, seen, full = TaskContext.get().partitionId(), np.zeros(capacity, np.int64), 0
         for batch in batches:
