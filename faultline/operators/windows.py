@@ -205,6 +205,23 @@ def distinct_times_with_previous(events: DataFrame) -> DataFrame:
     )
 
 
+def instants(events: DataFrame, statistics: list) -> DataFrame:
+    """Statistics per region and distinct event time (also ``t_first`` and ``t_last``),
+    with the previous distinct time and no gaps (``g_``) yet."""
+    times = events.groupBy("region_id", "t_us").agg(*statistics)
+    scanned = ordered_scan(times, ["region_id"], ["t_us"], previous=["t_us"])
+    none = F.lit(None).cast("double")
+    return scanned.withColumnRenamed("prev_t_us", "prev_us").select(
+        "*",
+        F.col("t_us").alias("t_first"),
+        F.col("t_us").alias("t_last"),
+        F.lit(0).cast("long").alias("g_n"),
+        F.lit(0.0).alias("g_sq"),
+        none.alias("g_min"),
+        none.alias("g_max"),
+    )
+
+
 def gap_groups(times_with_bounds: DataFrame) -> DataFrame:
     """Positive gaps between consecutive distinct times, as per-window partial moments.
 

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultline import tables
 from faultline.config import DAY_US, DEFAULT_REGION, RegionSettings, load_regions
@@ -18,6 +19,7 @@ from faultline.sources import catalog as cat
 from faultline.sources import chunks, service
 from faultline.sources.catalog import in_box
 from faultline.sources.event_service import Fetch, read_events
+from faultline.sources.quakeml import read_quakeml
 
 #: 1990-01-01, where the monitored catalogs begin.
 FIRST_US = 631_152_000_000_000
@@ -142,6 +144,29 @@ def import_catalog(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def import_quakeml(spark: SparkSession, path: str) -> DataFrame:
+    """Take over QuakeML files: one row per event element, with its preferred values.
+
+    Like a text catalog, the events are stored as a table folder that training jobs
+    can be pointed at, published as ``imported_catalog``.  An event's network is the
+    authority in its id (``quakeml:authority/...``), or else unknown.
+    """
+    responses = read_quakeml(spark, path).withColumn("chunk_start", F.lit(None).cast("timestamp"))
+    folder = new_version(spark, "imported_catalog")
+    authority = F.regexp_extract("event_id", "^(?:quakeml|smi):([^/]+)/", 1)
+    events = service.flatten_events(responses).drop("chunk_start")
+    named = events.withColumn("network", F.when(authority != "", authority).otherwise("unknown"))
+    stored = named.select(*(_stored_column(f, named.columns) for f in tables.CATALOG_SCHEMA))
+    stored.write.parquet(f"{folder}/quake_catalog.parquet")
+    publish(spark, "imported_catalog", folder)
+    return cat.clean_catalog(tables.quake_catalog(spark, folder)).select(*service.CATALOG_COLUMNS)
+
+
+def _stored_column(field: T.StructField, present: list[str]):
+    value = F.col(field.name) if field.name in present else F.lit(None)
+    return value.cast(field.dataType).alias(field.name)
+
+
 def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The stored catalog with the time ranges of new service responses replaced.
 
