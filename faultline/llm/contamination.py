@@ -28,10 +28,10 @@ from faultline.llm.words import as_array, mixed, slices, split_words, word_hashe
 
 #: Words changed, added or left out per word of an item, at most.
 EDITS = 0.1
-#: Items with fewer words are too short to tell a copy from chance; they are skipped.
-LEAST_WORDS = 8
-#: Positions of the embedding in one key, wanted recall, and most walks to reach it.
-SAMPLED, RECALL, MOST_WALKS = 4, 0.95, 40
+#: Items with fewer words do not condemn a document: it can hold them by chance.
+TELLING_WORDS = 5
+#: Positions of the embedding in one key (fewer for items of one word), and wanted recall.
+SAMPLED, RECALL = 4, 0.95
 #: Words of benchmark items that are sent to every task at once; larger
 #: benchmarks are searched in blocks of this size.
 BLOCK_WORDS = 1_000_000
@@ -50,7 +50,8 @@ class Walk:
         rng = np.random.default_rng([seed, length])
         # an early first sample, at another step in each walk, leaves out most windows at once
         first = seed % 4
-        self.steps = np.append(first, np.sort(rng.choice(np.arange(first + 1, 2 * length), SAMPLED - 1, replace=False)))
+        later = np.arange(first + 1, max(2 * length, first + 2))
+        self.steps = np.append(first, np.sort(rng.choice(later, min(SAMPLED - 1, len(later)), replace=False)))
         salts = rng.integers(1, 1 << 63, self.steps[-1] // 64 + 1, dtype=np.uint64)
         #: Per code (the last is the end of the window) 64 coin flips a column.
         self.flips = np.stack([mixed(np.append(vocabulary, np.uint64(0)) ^ s) for s in salts], axis=1)
@@ -63,7 +64,7 @@ class Walk:
         """
         end = len(self.flips) - 1
         rows, at, stop = np.arange(len(starts)), starts.copy(), starts + length
-        keys = np.zeros((len(starts), SAMPLED), np.int64)
+        keys = np.zeros((len(starts), len(self.steps)), np.int64)
         sample = 0
         for step in range(self.steps[-1] + 1):
             symbol = np.where(at < stop, codes[np.minimum(at, len(codes) - 1)], end)
@@ -99,7 +100,7 @@ class ItemIndex:
         codes = np.searchsorted(self.vocabulary, hashes)
         by_length = defaultdict(list)
         for item, begin, end in zip(ids, offsets, offsets[1:]):
-            if end - begin >= LEAST_WORDS:
+            if end > begin:
                 by_length[end - begin].append((item, codes[begin:end]))
         self.groups = {}
         for length, items in sorted(by_length.items()):
@@ -120,7 +121,7 @@ class ItemIndex:
             copies.append((copy + [len(self.vocabulary)] * length)[:length])
         copies, origin = np.array(copies), np.repeat(np.arange(n), math.ceil(200 / n))
         found, walks = np.zeros(len(copies), bool), []
-        while len(walks) < MOST_WALKS and (not walks or most and found.mean() < RECALL):
+        while not walks or most and found.mean() < RECALL:
             walk = Walk(len(walks), length, np.append(self.vocabulary, np.uint64(1)))
             keys, _ = walk.keys(words.ravel(), np.arange(n) * length, length)
             near, _ = walk.keys(copies.ravel(), np.arange(len(copies)) * length, length)
@@ -169,7 +170,7 @@ def find_copied_items(documents: DataFrame, benchmark: DataFrame, edits: float =
     Returns one row per document and item: the word where the best match
     ``start``s and its number of ``edits`` (words changed, added or left out, at
     most ``edits`` per word of the item).  Case is ignored.  Unchanged copies are
-    always found.  Null or empty texts match nothing; without usable items the
+    always found, also of items of a single word.  Null or empty texts match nothing; without usable items the
     result is empty; other columns are ignored.
     """
     found = documents.sparkSession.createDataFrame([], FOUND)
@@ -181,8 +182,13 @@ def find_copied_items(documents: DataFrame, benchmark: DataFrame, edits: float =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
-    """The documents that hold no copy of a benchmark item, with all their columns."""
-    for index in _indexes(benchmark, edits):
+    """The documents that hold no copy of a benchmark item, with all their columns.
+
+    Items of fewer than ``TELLING_WORDS`` words are left out, as are those without an
+    id or text.  Null and empty texts stay; repeated rows are judged alike.
+    """
+    telling = F.size(F.split(F.trim("text"), r"\s+")) >= TELLING_WORDS
+    for index in _indexes(benchmark.where(telling), edits):
         documents = documents.where(_holds_none(index)("text"))
     return documents
 

@@ -12,18 +12,19 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from faultline.llm.words import as_array, slices
 
-#: Bytes per block, and most documents per written file.  A file is read as one
-#: row, so files must stay well below 2 GB.
+#: Bytes per block, and most documents per written file.
 BLOCK_BYTES = 4 << 20
 FILE_DOCUMENTS = 10_000
 #: How byte-level vocabularies of this kind split texts.
@@ -67,18 +68,28 @@ def write_token_files(documents: DataFrame, path: str, ranks: str, separator: in
     )
 
 
-def _separators(separator: int, width: int):
+def _opened(path: str) -> pa.NativeFile:
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+    system, name = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return system.open_input_file(name)
+
+
+def _separators(separator: int, width: int, block_bytes: int):
+    """Read each listed block from its file, and find where its documents end."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = []
-            for tokens, last in zip(batch.column("tokens"), batch.column("last").to_pylist()):
-                ids = np.frombuffer(tokens.as_buffer() or b"", f"<u{width}")
-                found = np.flatnonzero(ids == separator)
-                # a file may end inside a document
-                ends.append(np.append(found, len(ids)) if last and len(ids) and ids[-1] != separator else found)
-            yield pa.record_batch(
-                {"file": batch.column("file"), "at": batch.column("at"), "ends": pa.array(ends, pa.list_(pa.int32()))}
-            )
+            for row in batch.to_pylist():
+                with _opened(row["file"]) as file:
+                    tokens = file.read_at(min(block_bytes, row["length"] - row["begin"]), row["begin"])
+                ids = np.frombuffer(tokens, f"<u{width}", len(tokens) // width)
+                ends = np.flatnonzero(ids == separator)
+                last = row["begin"] + block_bytes >= row["length"]
+                if last and len(ids) and ids[-1] != separator:  # a file may end inside a document
+                    ends = np.append(ends, len(ids))
+                at = pa.array([row["begin"] // width], pa.int64())
+                yield pa.record_batch({"file": [row["file"]], "at": at, "ends": pa.array([ends], pa.list_(pa.int32()))})
 
     return find
 
@@ -91,22 +102,16 @@ def count_document_tokens(
     Returns ``file``, ``document`` (its number in the file, from 0), ``start`` (its
     first token's position) and ``n_tokens``, without the separator.  Two
     separators in a row are an empty document; tokens after the last separator
-    are a document; an empty file has none.
+    are a document; an empty file has none.  Only paths and lengths are listed by
+    Spark; each task opens the files itself and holds one block at a time, so files
+    may have any size.
     """
     block_bytes -= block_bytes % width
-    blocks = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("length") / block_bytes) - 1, F.lit(0)).cast("int"))
-    cut = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(F.col("path").alias("file"), "length", "content", F.explode(blocks).alias("block"))
-        .select(
-            "file",
-            (F.col("block").cast("long") * (block_bytes // width)).alias("at"),
-            F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("tokens"),
-            ((F.col("block") + 1).cast("long") * block_bytes >= F.col("length")).alias("last"),
-        )
-    )
-    ends = cut.mapInArrow(_separators(separator, width), "file string, at long, ends array<int>")
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").where("length > 0")
+    begins = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = files.withColumn("begin", F.explode(begins)).repartition(tasks, "file", "begin")
+    ends = blocks.mapInArrow(_separators(separator, width, block_bytes), "file string, at long, ends array<int>")
     earlier = W.partitionBy("file").orderBy("at").rowsBetween(W.unboundedPreceding, -1)
     stitched = ends.select(
         "file",
