@@ -112,6 +112,10 @@ def merge_feed(messages: DataFrame) -> DataFrame:
     return current_catalog(latest_versions(normalized(messages.dropDuplicates(["seq"]))))
 
 
+#: Most event ids that are sent to every task to select their versions.
+BROADCAST_IDS = 1_000_000
+
+
 class RawLog:
     """Append-once log of feed messages, partitioned by arrival day."""
 
@@ -186,6 +190,23 @@ class CatalogState:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Newest version of every event; ``before`` leaves out that batch and later ones."""
+        return latest_versions(self._versions(before))
+
+    def read_between(self, lo_us: int, hi_us: int) -> DataFrame:
+        """Newest version of the events whose origin time lies from ``lo_us`` to ``hi_us``.
+
+        Such an event has a version in that span, which the files are searched for
+        by time; only the versions of the events found are merged.
+        """
+        versions = self._versions()
+        span = F.col("origin_time").between(*(F.timestamp_micros(F.lit(t)) for t in (lo_us, hi_us)))
+        ids = versions.filter(span).select("event_id").distinct().checkpoint()
+        if ids.count() <= BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        return latest_versions(versions.join(ids, "event_id", "left_semi")).filter(span)
+
+    def _versions(self, before: int | None = None) -> DataFrame:
+        """Every stored version since the last compaction, and the compacted catalog."""
         batches = self._batches()
         if batches is None:
             return self.spark.createDataFrame([], _state_schema())
@@ -195,8 +216,8 @@ class CatalogState:
         if done and (before is None or done[0] < before):
             table = self.spark.read.schema(_state_schema()).parquet(done[1])
             later = batches.filter(F.col("batch") > done[0]).select(*STATE_COLUMNS)
-            return latest_versions(table.unionByName(later))
-        return latest_versions(batches.select(*STATE_COLUMNS))
+            return table.unionByName(later)
+        return batches.select(*STATE_COLUMNS)
 
     def merge(self, batch: DataFrame, batch_id: int, track_changes: bool = False) -> DataFrame | None:
         """Add a batch of messages; its cost follows the batch, not the catalog.

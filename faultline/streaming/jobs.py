@@ -7,6 +7,8 @@ landing folder: point ``source_folder`` at it instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,19 +158,32 @@ class WindowFeatureTable:
         writer.partitionBy("block").parquet(self.path)
         self.written |= not self.spark.read.parquet(staged).isEmpty()
 
-    def refresh(self, catalog: DataFrame, changed: DataFrame | None, batch_id: int) -> None:
+    def refresh(
+        self,
+        catalog: DataFrame,
+        changed: DataFrame | None,
+        batch_id: int,
+        between: Callable[[int, int], DataFrame] | None = None,
+    ) -> None:
         """Bring the table up to date after a batch changed ``changed`` events.
 
+        ``between`` reads the catalog's events in a time span (us), where that is
+        cheaper than to filter the whole ``catalog``.
         The new time range is remembered only once the rows are written, so a
         batch that is tried again finds the same windows to be missing.
         """
         events = region_feed_events(catalog, self.settings)
         extent = self._extent(events, changed)
-        self.bounds = self._refresh(events, extent, changed, batch_id)
+        self.bounds = self._refresh(events, extent, changed, batch_id, between)
         self.extent = extent
 
     def _refresh(
-        self, events: DataFrame, extent: tuple[int, int] | None, changed: DataFrame | None, batch_id: int
+        self,
+        events: DataFrame,
+        extent: tuple[int, int] | None,
+        changed: DataFrame | None,
+        batch_id: int,
+        between: Callable[[int, int], DataFrame] | None,
     ) -> tuple[int, int] | None:
         """Write what changed; returns the first event time and the last window."""
         bounds = [] if extent is None else [W.RegionBounds(self.settings, *extent)]
@@ -198,6 +213,8 @@ class WindowFeatureTable:
         t0 = w.bounds[0].t0_us
         lo_us = t0 + int(span["lo"]) * s.step_us
         hi_us = t0 + int(span["hi"]) * s.step_us + s.window_us
+        if between:
+            w = Windowed(region_feed_events(between(lo_us, hi_us), s), [s], bounds=bounds)
         fresh = self._features(w.within(lo_us, hi_us), only=affected)
         # Every affected window has a fresh row, so its blocks are the ones rewritten.
         blocks = affected.select(F.floor(F.col("window_idx") / F.lit(self.BLOCK)).cast("long").alias("block")).distinct()
@@ -256,9 +273,12 @@ def _run_feature_table(spark: SparkSession, root: str, table: WindowFeatureTable
     """Follow the feed, merging each batch into the catalog state and refreshing ``table``."""
     state = FD.CatalogState(spark, f"{base}/state")
 
+    def between(lo_us: int, hi_us: int) -> DataFrame:
+        return FD.current_catalog(state.read_between(lo_us, hi_us))
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changed = state.merge(batch, batch_id, track_changes=True)
-        table.refresh(FD.current_catalog(state.read()), changed, batch_id)
+        table.refresh(FD.current_catalog(state.read()), changed, batch_id, between)
 
     _follow(spark, root, on_batch, f"{base}/checkpoint")
 

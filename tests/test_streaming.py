@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultline import tables
 from faultline.streaming import feed as FD
@@ -281,3 +282,23 @@ def test_a_read_error_is_not_an_empty_state(spark, tmp_path):
     (tmp_path / "state" / "batches" / "batch=0" / "part-0.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception, match="part-0"):
         FD.CatalogState(spark, f"file://{tmp_path}/state").read().collect()
+
+
+def test_a_time_span_holds_the_newest_version_of_its_events(spark):
+    # Made-up feed: events a day apart; later some move out of the span, some into it, one is deleted.
+    def message(seq, event, op, version, day):
+        time = T0 + dt.timedelta(days=day)
+        return (seq, f"e{event}", "qa", op, version, T0, time, 34.0, -118.0, 5.0, 2.5, "ml")
+
+    state = FD.CatalogState(spark, FD.stream_folder(spark, "test-span"), compact_every=2)
+    assert state.read_between(0, 1).isEmpty()
+    later = [message(50, 12, "upsert", 2, 90), message(51, 30, "upsert", 2, 13), message(52, 14, "delete", 2, 14)]
+    moved_back = [message(60, 12, "upsert", 3, 11), message(61, 15, "upsert", 2, 70)]
+    for number, batch in enumerate([[message(i, i, "upsert", 1, i) for i in range(40)], later, moved_back]):
+        state.merge(spark.createDataFrame(batch, FEED_SCHEMA), number)
+    low, high = T0 + dt.timedelta(days=10), T0 + dt.timedelta(days=20)
+    whole = state.read().filter(F.col("origin_time").between(low, high))
+    bounds = spark.createDataFrame([(low, high)], "lo timestamp, hi timestamp").select(F.unix_micros("lo"), F.unix_micros("hi"))
+    found = sorted(map(tuple, FD.current_catalog(state.read_between(*bounds.first())).collect()))
+    assert found == sorted(map(tuple, FD.current_catalog(whole).collect()))
+    assert {row[0] for row in found} == {f"e{i}" for i in (10, 11, 12, 13, 16, 17, 18, 19, 20, 30)}
