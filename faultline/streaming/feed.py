@@ -236,7 +236,7 @@ class CatalogState:
         changed = None
         if track_changes:
             ids, where = written.select("event_id"), ["op", "origin_time", "latitude", "longitude"]
-            held = self.read(before=number).join(ids, "event_id", "left_semi")
+            held = latest_versions(self._versions(before=number).join(ids, "event_id", "left_semi"))
             after = latest_versions(held.unionByName(written))
             changed = (
                 held.select(*where, F.lit("before").alias("side"))
