@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -271,3 +272,15 @@ def test_default_class_rule_is_strict_and_thresholds_inclusive(scored):
     inclusive = M.confusion(scored, 0.5).collect()[0]
     assert strict["tp"] == 3 and inclusive["tp"] == 4
     assert math.isclose(sum(inclusive[c] for c in ("tn", "fp", "fn", "tp")), 10)
+
+
+def test_aligning_many_long_rows_takes_seconds(spark):
+    names = [f"f{i}" for i in range(1200)]
+    every_other = F.explode(F.sequence(F.lit(0), F.lit(1200), F.lit(2))).alias("i")  # f1200 is unknown
+    rows = spark.range(2000).select(F.col("id").alias("request_id"), every_other)
+    rows = rows.select("request_id", F.concat(F.lit("f"), "i").alias("feature"), (F.col("i") + F.col("request_id")).alias("value"))
+    start = time.monotonic()
+    aligned = V.align_to_vocabulary(rows, ["request_id"], names)
+    expected = F.transform(F.sequence(F.lit(0), F.lit(1199)), lambda i: F.when(i % 2 == 0, i + F.col("request_id")).otherwise(0))
+    assert aligned.where(F.col("features") == expected.cast("array<double>")).count() == 2000
+    assert time.monotonic() - start < 60
