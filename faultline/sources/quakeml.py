@@ -24,7 +24,8 @@ def parse_time(text: Column) -> Column:
 def read_quakeml(spark: SparkSession, path: str) -> DataFrame:
     """One row per event element, shaped like a stored service response.
 
-    Large files are split between tasks at event elements.  Namespaces are ignored,
+    Each file is read by one task, so a large catalog should come in several files, as
+    event services answer.  Namespaces are ignored,
     and absent elements are null.
     """
     events = spark.read.format("xml").options(rowTag="event", ignoreNamespace=True).schema(EVENT).load(path)
