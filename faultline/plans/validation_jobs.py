@@ -58,7 +58,7 @@ def walk_forward_validation(spark: SparkSession, root: str) -> DataFrame:
             scored = test.withColumn("probability", F.lit(None).cast("double"))
         else:
             resampled = write_table(S.smote(train, "window_end", SEED), "walk_forward_resampled")
-            scored = ML.score(ML.boosted(SEED).fit(ML.as_vectors(resampled)), test)
+            scored = ML.score(ML.boosted(SEED).fit(ML.for_fitting(resampled)), test)
         result = scored.select(
             "window_end",
             F.lit(fold).alias("fold"),
