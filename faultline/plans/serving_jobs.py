@@ -50,6 +50,7 @@ def trailing_window_features(spark: SparkSession, root: str) -> DataFrame:
 
 def _aligned(spark: SparkSession, root: str, vocab: V.Vocabulary, settings: RegionSettings) -> DataFrame:
     regional, cells = _request_features(spark, root, settings)
+    regional = write_table(regional, "request_statistics")  # read twice below
     long_rows = SV.long_request_features(regional, cells, settings)
     aligned = V.align_to_vocabulary(long_rows, ["request_id"], vocab.names)
     return regional.select("request_id", "as_of", "threshold", "window_start", "window_end").join(
