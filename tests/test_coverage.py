@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import pytest
 
 from compare import same_rows
+from faultline.operators import coverage
 from faultline.operators.coverage import activity_in_boxes, uncovered
 from faultline.plans.catalog_jobs import catalog_gaps
 from faultline.plans.catalog_sql import CATALOG_GAPS_SQL
@@ -35,6 +37,23 @@ def test_gaps_equal_their_sql(spark, small, odd):
         assert ok, msg
 
 
+def test_boxes_and_events_crowded_in_one_square_are_not_compared_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(coverage, "PLACES", 30_000)
+    events = spark.range(90_000).selectExpr(
+        "10 + (id % 300) / 1000D AS latitude", "20 + (id div 300) / 1000D AS longitude",
+        "CAST(id % 7 AS double) AS magnitude", "timestamp_seconds(id) AS origin_time",
+    )
+    # every box holds 250 x 100 of these places, so all pairs would be half a billion
+    boxes = spark.range(20_000).selectExpr(
+        "id", "10.0245D AS lat_min", "10.2745D AS lat_max", "20.0995D - id / 1e9D AS lon_min", "20.1995D AS lon_max"
+    )
+    began = time.monotonic()
+    found = activity_in_boxes(events, boxes).groupBy("events", "max_magnitude", "last_event").count().collect()
+    last = dt.datetime.fromtimestamp(199 * 300 + 274)
+    assert [tuple(r) for r in found] == [(25_000, 6.0, last, 20_000)]
+    assert time.monotonic() - began < 60
+
+
 def test_twenty_thousand_boxes(spark):
     rng = random.Random(1)
     times = [dt.datetime(2020, 1, 1) + dt.timedelta(hours=i) for i in range(300)]
