@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from faultline.llm.packing import Plan, pack_documents, pack_lengths
+from faultline.llm.packing import Plan, WordIds, pack_documents, pack_lengths
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +78,27 @@ def test_ids_equal_the_tokenizer(spark, small, source, tmp_path):
     check_sequences([(0, p["start"], p["length"], p["sequence_id"], p["offset"]) for p in packed], 4096)
 
 
+def test_letters_and_signs_are_encoded_once(source, monkeypatch):
+    texts = ["Word word, WORD! Éte éte. ÉTE", "word. naïve, it's İstanbul <|endoftext|> x<pad> ªb !! 12, Ǆ ß\u0301a", "", "Word,"]  # made up
+    encoder, tokenizer = WordIds(source), Tokenizer.from_str(source)
+    learnt = []
+    encode = WordIds._encode
+    monkeypatch.setattr(WordIds, "_encode", staticmethod(lambda t, batch: learnt.extend(" ".join(batch).split()) or encode(t, batch)))
+    for _ in range(2):
+        found = encoder.encode(pa.array(texts, pa.large_string()), 2)
+        assert [ids.tolist() for ids in found] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert len(learnt) == len(set(learnt)) and learnt.count("word") == learnt.count("éte") == 1
+    assert not {"Word", "WORD!", "word,", "ÉTE"} & set(learnt)
+
+
+def test_words_stay_whole_where_added_tokens_may_stand(source):
+    spec = json.loads(source)
+    spec["added_tokens"].append({**spec["added_tokens"][0], "id": 5, "content": "d!", "special": False})
+    text = "word! word, d! D!"
+    found = WordIds(json.dumps(spec)).encode(pa.array([text], pa.large_string()), 2)[0]
+    assert found.tolist() == [*Tokenizer.from_str(json.dumps(spec)).encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_empty_table(spark, source, tmp_path):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(table, source, f"{tmp_path}/none").count() == 0
